@@ -1,0 +1,30 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a side may have to be broadcast by :func:`join_small`.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``big`` with a side expected to be small, broadcasting it only when it is.
+
+    The small side is counted first; at or under ``max_broadcast_rows`` it is
+    broadcast so the big side is not shuffled (and a hot key on the big side
+    costs nothing).  Beyond that the join is left to the planner, where
+    adaptive execution splits skewed partitions.
+    """
+    if small.count() <= max_broadcast_rows:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
