@@ -32,16 +32,25 @@ def _extreme_per_key(df: DataFrame, key: str, order_col: str, pick) -> DataFrame
     return picked.select(*out)
 
 
-def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, order_col: str, repeats: bool = False) -> DataFrame:
     """One row per ``key``: the row with the highest ``order_col`` (last write wins).
 
-    Written as a grouped ``max`` over a struct led by the order column, so the
-    plan aggregates partially before the shuffle: a key holding a large share
-    of all rows is reduced on the map side instead of landing whole in one
-    task, and every output row is one input row unchanged.  ``order_col`` must
-    be unique within a key.
+    The winning order value per key comes from a hash aggregate, which
+    combines partially before its shuffle, so a key holding a large share of
+    all rows is reduced on the map side.  The rows are then kept by a
+    left-semi join on ``(key, order value)``: when the winners are small the
+    planner broadcasts them and the rows are not shuffled at all; otherwise
+    both sides are shuffled on the pair, which spreads a hot key's rows over
+    all tasks.  Every output row is one input row unchanged.  ``order_col``
+    must be unique within a key, unless ``repeats`` says that identical rows
+    may repeat an order value (a resent line, a replayed batch); those are
+    then kept once.
     """
-    return _extreme_per_key(df, key, order_col, F.max)
+    winners = df.groupBy(key).agg(F.max(order_col).alias(order_col))
+    kept = df.join(winners, [key, order_col], "left_semi")
+    if repeats:
+        kept = kept.dropDuplicates([key, order_col])
+    return kept.select(*[F.col(f"`{c}`") for c in df.columns])
 
 
 def first_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:

@@ -59,7 +59,7 @@ def table_profile(df: DataFrame) -> DataFrame:
             F.try_divide((F.col("rows") - F.col("e.non_null")) * F.lit(100.0), F.col("rows").cast("double")),
             F.lit(0.0),
         ).alias("missing_pct"),
-    ).orderBy("position")
+    )
 
 
 def missing_counts(df: DataFrame) -> DataFrame:
@@ -113,8 +113,8 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None, approx: b
             for i, c in enumerate(cols)
         ]
     )
-    out = row.select(F.explode(entries).alias("e")).select("e.*")
-    return out.orderBy("pos").drop("pos")
+    # One aggregate row exploded: rows come out in column order without a sort.
+    return row.select(F.explode(entries).alias("e")).select("e.*").drop("pos")
 
 
 def _scalar_row(df: DataFrame, *aggs):
@@ -223,8 +223,8 @@ def feature_correlation(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFr
                     F.when(ok, value).cast("double").alias("correlation"),
                 )
             )
-    out = row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    return out.orderBy("pos").drop("pos")
+    # One aggregate row exploded: rows come out in pair order without a sort.
+    return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*").drop("pos")
 
 
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:

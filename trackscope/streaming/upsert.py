@@ -49,14 +49,14 @@ def merge_latest(
     stage = f"{staging.rstrip('/')}/batch={batch_id}"
     made_here = False
     if not path_exists(spark, stage + "/_SUCCESS"):
-        incoming = latest_per_key(batch, key, order_col).withColumn(BUCKET_COL, bucket_of(key, buckets))
+        incoming = latest_per_key(batch, key, order_col, repeats=True).withColumn(BUCKET_COL, bucket_of(key, buckets))
         touched = [r[0] for r in incoming.select(BUCKET_COL).distinct().collect()]
         if not touched:
             return
         if path_exists(spark, path + "/_SUCCESS"):
             current = spark.read.parquet(path).where(F.col(BUCKET_COL).isin(touched)).select(*columns, BUCKET_COL)
             both = current.unionByName(incoming)
-            merged = latest_per_key(both.drop(BUCKET_COL), key, order_col).withColumn(BUCKET_COL, bucket_of(key, buckets))
+            merged = latest_per_key(both.drop(BUCKET_COL), key, order_col, repeats=True).withColumn(BUCKET_COL, bucket_of(key, buckets))
         else:
             merged = incoming
         write_parquet(merged, stage, partition_by=[BUCKET_COL])
