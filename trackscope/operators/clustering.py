@@ -29,6 +29,7 @@ from trackscope.operators.gold import segment_table
 from trackscope.operators.layers import complete_cases
 from trackscope.operators.standardize import ScaleStats, scale_stats
 from trackscope.schema import FEATURES
+from trackscope.session import checkpoint_root
 
 PROFILE_METRICS = ["avg_popularity", "avg_danceability", "avg_energy", "avg_acousticness", "avg_valence", "avg_tempo"]
 
@@ -166,7 +167,10 @@ def fit_clusters(
         points.unpersist()
     centers = sorted(centers, key=tuple)
     model = PipelineModel(stages=[scaler, assign_stage(zcols, centers)])
-    assigned = model.transform(complete)
+    # The labelled rows feed several products: cut their lineage once, into the
+    # session's shared checkpoint folder, so each product reads them back.
+    checkpoint_root(df.sparkSession)
+    assigned = model.transform(complete).checkpoint(eager=True)
     return Clustering(assigned, model, stats, centers, float(cost), len(centers), features)
 
 

@@ -48,7 +48,7 @@ def bronze_stream(
         merge_latest(nan_to_null_columns(batch), bronze_path, "track_id", "src_pos", buckets, checkpoint + "/staging", batch_id)
 
     _run(stream, handle, checkpoint + "/stream")
-    return read_bucketed(spark, bronze_path, RAW_COLUMNS)
+    return read_bucketed(spark, bronze_path, RAW_COLUMNS, RAW_SCHEMA)
 
 
 def csv_stream(
@@ -82,7 +82,7 @@ def csv_stream(
         merge_latest(rows, bronze_path, "track_id", "src_pos", buckets, checkpoint + "/staging", batch_id)
 
     _run(stream, handle, checkpoint + "/stream")
-    return read_bucketed(spark, bronze_path, RAW_COLUMNS)
+    return read_bucketed(spark, bronze_path, RAW_COLUMNS, RAW_SCHEMA)
 
 
 def store_state_stream(
@@ -109,4 +109,4 @@ def store_state_stream(
         merge_latest(batch.select("key", "seq", "value"), state_path, "key", "seq", buckets, checkpoint + "/staging", batch_id)
 
     _run(stream, handle, checkpoint + "/stream")
-    return read_bucketed(spark, state_path, ["key", "value", "seq"]).where(F.col("value").isNotNull())
+    return read_bucketed(spark, state_path, ["key", "value", "seq"], STORE_WRITES_SCHEMA).where(F.col("value").isNotNull())

@@ -29,8 +29,10 @@ def bucket_of(key: str, buckets: int):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(int(buckets))).cast("int")
 
 
-def read_bucketed(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The current table without its bucket column."""
+def read_bucketed(spark: SparkSession, path: str, columns: list[str], schema=None) -> DataFrame:
+    """The current table without its bucket column (empty with ``schema`` before the first write)."""
+    if schema is not None and not path_exists(spark, path + "/_SUCCESS"):
+        return spark.createDataFrame([], schema).select(*[F.col(f"`{c}`") for c in columns])
     return spark.read.parquet(path).select(*[F.col(f"`{c}`") for c in columns])
 
 
