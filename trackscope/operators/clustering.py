@@ -150,7 +150,9 @@ def fit_clusters(
 ) -> Clustering | None:
     """Cluster the complete rows of ``df`` on z-scored ``features``; None below ``min_rows`` complete rows."""
     features = list(features)
-    complete = complete_cases(df, features)
+    checkpoint_root(df.sparkSession)
+    # Complete rows are read for statistics, the fits and the labels: cut their lineage once.
+    complete = complete_cases(df, features).checkpoint(eager=True)
     stats = scale_stats(complete, features)
     if stats.count < min_rows or stats.count < k:
         return None
@@ -169,7 +171,6 @@ def fit_clusters(
     model = PipelineModel(stages=[scaler, assign_stage(zcols, centers)])
     # The labelled rows feed several products: cut their lineage once, into the
     # session's shared checkpoint folder, so each product reads them back.
-    checkpoint_root(df.sparkSession)
     assigned = model.transform(complete).checkpoint(eager=True)
     return Clustering(assigned, model, stats, centers, float(cost), len(centers), features)
 

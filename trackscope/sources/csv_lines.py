@@ -88,25 +88,37 @@ def parse_csv_lines(lines: DataFrame, fields=RAW_FIELDS, header: str = HEADER) -
         tokens.alias("tokens"),
     ).select("file_name", "line_no", "line", "well_formed", "tokens", F.transform("tokens", field_text).alias("texts"))
     n = len(fields)
-    values, oks = [], []
-    for i, (name, dtype) in enumerate(fields):
-        value, ok = _convert(F.get(F.col("texts"), i), dtype)
-        values.append(value.alias(name))
-        oks.append(ok)
-    shape_ok = F.col("well_formed") & (F.size("tokens") == n)
+    names = [name for name, _ in fields]
+    # Three projections: field texts, typed values, then the checks.  Each
+    # conversion is computed once and the generated code stays small.
+    texts = split.select(
+        "file_name", "line_no", "line", "well_formed", F.size("tokens").alias("n_fields"),
+        *[F.get(F.col("texts"), i).alias(f"t{i}") for i in range(n)],
+    )
+    typed = texts.select(
+        "file_name", "line_no", "line", "well_formed", "n_fields",
+        *[F.col(f"t{i}") for i in range(n)],
+        *[_convert(F.col(f"t{i}"), dtype)[0].alias(name) for i, (name, dtype) in enumerate(fields)],
+    )
     types_ok = F.lit(True)
-    for ok in oks:
-        types_ok = types_ok & ok
-    checked = split.select(
+    for i, name in enumerate(names):
+        types_ok = types_ok & (F.col(f"t{i}").isNull() | F.col(f"`{name}`").isNotNull())
+    shape_ok = F.col("well_formed") & (F.col("n_fields") == n)
+    checked = typed.select(
         "file_name",
         "line_no",
         "line",
         F.when(~F.col("well_formed"), F.lit("unbalanced quotes"))
-        .when(F.size("tokens") != n, F.concat(F.lit("expected %d fields, found " % n), F.size("tokens").cast("string")))
+        .when(F.col("n_fields") != n, F.concat(F.lit("expected %d fields, found " % n), F.col("n_fields").cast("string")))
         .when(~types_ok, F.lit("field does not fit its type"))
         .alias("reason"),
-        *[F.when(shape_ok, v).alias(name) for v, (name, _) in zip(values, fields)],
+        *[F.when(shape_ok, F.col(f"`{name}`")).alias(name) for name in names],
     )
+    # The checked row is emitted by a one-row generator.  Filters on its
+    # columns then run on the computed values; pushed through plain
+    # projections they would be rewritten into the parsing expressions and
+    # parse every line again inside the filter.
+    checked = checked.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in checked.columns]))))
     rows = checked.where(F.col("reason").isNull()).select("file_name", "line_no", *[name for name, _ in fields])
     quarantine = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return CsvScan(rows, quarantine)
