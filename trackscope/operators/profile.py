@@ -195,36 +195,37 @@ def density_curve(df: DataFrame, col: str, points: int = 200, hist_bins: int = 3
 def feature_correlation(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFrame:
     """Pearson correlation of every ordered pair of columns over rows with all of them present.
 
-    One aggregate computes the population covariances and standard deviations;
-    a constant column, or fewer than two rows, gives NULL.
+    Two small aggregates: the means, then sums of centred cross products
+    (numerically stable, and each a single running sum).  A constant column,
+    or fewer than two rows, gives NULL.
     """
     cols = list(cols)
-    kept = complete_cases(df, cols)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.stddev_pop(c).alias(f"sd{i}") for i, c in enumerate(cols)]
-    for i in range(len(cols)):
-        for j in range(i + 1, len(cols)):
-            aggs.append(F.covar_pop(cols[i], cols[j]).alias(f"cv{i}_{j}"))
-    row = kept.agg(*aggs)
+    kept = complete_cases(df, cols).select(*[F.col(c).cast("double").alias(c) for c in cols])
+    means_row = kept.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in cols]).first()
+    n = int(means_row["n"])
+    spark = df.sparkSession
+    schema = "feature_a string, feature_b string, correlation double"
+    if n < 2:
+        return spark.createDataFrame([(a, b, None) for a in cols for b in cols], schema)
+    means = {c: float(means_row[c]) for c in cols}
+    centred = {c: F.col(c) - F.lit(means[c]) for c in cols}
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    sums = kept.agg(*[F.sum(centred[cols[i]] * centred[cols[j]]).alias(f"s{i}_{j}") for i, j in pairs])
     entries = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            ok = (F.col("n") >= 2) & (F.col(f"sd{i}") > 0) & (F.col(f"sd{j}") > 0)
-            if i == j:
-                value = F.lit(1.0)
-            else:
-                lo_i, hi_j = min(i, j), max(i, j)
-                value = F.try_divide(F.col(f"cv{lo_i}_{hi_j}"), F.col(f"sd{i}") * F.col(f"sd{j}"))
+            lo, hi = min(i, j), max(i, j)
+            sii, sjj, sij = F.col(f"s{i}_{i}"), F.col(f"s{j}_{j}"), F.col(f"s{lo}_{hi}")
+            value = F.lit(1.0) if i == j else sij / F.sqrt(sii * sjj)
             entries.append(
                 F.struct(
-                    F.lit(i * len(cols) + j).alias("pos"),
                     F.lit(a).alias("feature_a"),
                     F.lit(b).alias("feature_b"),
-                    F.when(ok, value).cast("double").alias("correlation"),
+                    F.when((sii > 0) & (sjj > 0), value).cast("double").alias("correlation"),
                 )
             )
     # One aggregate row exploded: rows come out in pair order without a sort.
-    return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*").drop("pos")
+    return sums.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
