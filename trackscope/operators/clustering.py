@@ -29,7 +29,7 @@ from trackscope.operators.gold import segment_table
 from trackscope.operators.layers import complete_cases
 from trackscope.operators.standardize import ScaleStats, scale_stats
 from trackscope.schema import FEATURES
-from trackscope.session import checkpoint_root
+from trackscope.sources.materialize import materialize
 
 PROFILE_METRICS = ["avg_popularity", "avg_danceability", "avg_energy", "avg_acousticness", "avg_valence", "avg_tempo"]
 
@@ -150,12 +150,12 @@ def fit_clusters(
 ) -> Clustering | None:
     """Cluster the complete rows of ``df`` on z-scored ``features``; None below ``min_rows`` complete rows."""
     features = list(features)
-    checkpoint_root(df.sparkSession)
-    # Complete rows are read for statistics, the fits and the labels: cut their lineage once.
-    complete = complete_cases(df, features).checkpoint(eager=True)
+    complete = complete_cases(df, features)
     stats = scale_stats(complete, features)
     if stats.count < min_rows or stats.count < k:
         return None
+    # Complete rows are read for the fits and the labels: cut their lineage once.
+    complete = materialize(complete, "cluster_input")
     scaler = zscore_stage(stats)
     zcols = [z_column(f) for f in features]
     assembler = VectorAssembler(inputCols=zcols, outputCol="__vec")
@@ -171,7 +171,7 @@ def fit_clusters(
     model = PipelineModel(stages=[scaler, assign_stage(zcols, centers)])
     # The labelled rows feed several products: cut their lineage once, into the
     # session's shared checkpoint folder, so each product reads them back.
-    assigned = model.transform(complete).checkpoint(eager=True)
+    assigned = materialize(model.transform(complete), "cluster_labels")
     return Clustering(assigned, model, stats, centers, float(cost), len(centers), features)
 
 
