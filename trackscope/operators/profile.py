@@ -73,48 +73,139 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 
 
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = 1_000_000) -> dict:
+    """Exact quantiles with linear interpolation at position (n - 1) p, for every column and p.
+
+    Three passes, none holding a whole column: the counts; approximate
+    quantiles (rank error at most n / accuracy) that bracket the two order
+    statistics each quantile needs; and, per column, the counts of values
+    below each bracket and of each distinct value inside it.  Only the values
+    inside the brackets reach the driver.  Returns ``{(col, p): value}``.
+    """
+    cols, probs = list(cols), list(probs)
+    vals = [nan_to_null(F.col(f"`{c}`").cast("double")) for c in cols]
+    counts = df.agg(*[F.count(v).alias(f"n{i}") for i, v in enumerate(vals)]).first()
+    n = {c: int(counts[f"n{i}"]) for i, c in enumerate(cols)}
+    # Bracket each target by ranks: the approximation's rank error, plus a few
+    # ranks for the difference between its rank convention and (n - 1) p.
+    edges = {}
+    for c in cols:
+        margin = 2.0 / accuracy + (3.0 / n[c] if n[c] else 0.0)
+        edges[c] = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-margin, margin)})
+    approx_row = df.agg(
+        *[F.percentile_approx(v, edges[c], accuracy).alias(f"a{i}") for i, (c, v) in enumerate(zip(cols, vals))]
+    ).first()
+    brackets = {}
+    for i, c in enumerate(cols):
+        if n[c] == 0:
+            continue
+        a = dict(zip(edges[c], approx_row[f"a{i}"]))
+        margin = 2.0 / accuracy + 3.0 / n[c]
+        for p in probs:
+            brackets[(c, p)] = (a[min(1.0, max(0.0, p - margin))], a[min(1.0, max(0.0, p + margin))])
+    if not brackets:
+        return {(c, p): None for c in cols for p in probs}
+    entries = []
+    for (c, p), (lo, hi) in brackets.items():
+        i = cols.index(c)
+        entries.append(F.struct(F.lit(c).alias("c"), F.lit(p).alias("p"), F.lit(float(lo)).alias("lo"), F.lit(float(hi)).alias("hi"), vals[i].alias("v")))
+    tagged = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where(F.col("v").isNotNull())
+    below = tagged.where(F.col("v") < F.col("lo")).groupBy("c", "p").agg(F.count(F.lit(1)).alias("below")).collect()
+    inside = (
+        tagged.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+        .groupBy("c", "p", "v")
+        .agg(F.count(F.lit(1)).alias("k"))
+        .collect()
+    )
+    below_of = {(r["c"], r["p"]): int(r["below"]) for r in below}
+    values_of: dict = {}
+    for r in inside:
+        values_of.setdefault((r["c"], r["p"]), []).append((float(r["v"]), int(r["k"])))
+    out, missed = {}, []
+    for (c, p) in brackets:
+        pos = (n[c] - 1) * p
+        lo_rank = int(pos // 1)
+        frac = pos - lo_rank
+        seen = below_of.get((c, p), 0)
+        ordered = sorted(values_of.get((c, p), []))
+
+        def at(rank: int):
+            total = seen
+            if rank < total:
+                return None
+            for v, k in ordered:
+                total += k
+                if rank < total:
+                    return v
+            return None
+
+        v_lo = at(lo_rank)
+        v_hi = at(min(lo_rank + 1, n[c] - 1))
+        if v_lo is None or v_hi is None:
+            missed.append((c, p))
+        else:
+            out[(c, p)] = v_lo + (v_hi - v_lo) * frac
+    if missed:
+        # A rank outside its bracket (not expected within the approximation's
+        # guarantee): compute those quantiles with the exact aggregate instead.
+        row = df.agg(*[F.percentile(vals[cols.index(c)], p).alias(f"x{j}") for j, (c, p) in enumerate(missed)]).first()
+        for j, key in enumerate(missed):
+            out[key] = row[f"x{j}"]
+    for c in cols:
+        for p in probs:
+            out.setdefault((c, p), None)
+    return out
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None, approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Per numeric column: count, mean, sample std, min, quartiles, max, all as doubles.
 
-    Quartiles are exact with linear interpolation at position (n - 1) p, or
-    with ``approx`` from ``percentile_approx`` at the given accuracy (rank
-    error at most count / accuracy), which keeps memory bounded on very large
-    tables.
+    Quartiles are exact with linear interpolation at position (n - 1) p
+    (:func:`exact_quantiles`, bounded memory at any size), or with ``approx``
+    from ``percentile_approx`` at the given accuracy (rank error at most
+    count / accuracy), which saves two passes.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
     probs = [0.25, 0.5, 0.75]
     aggs = []
     for i, c in enumerate(cols):
         v = nan_to_null(F.col(f"`{c}`").cast("double"))
-        q = F.percentile_approx(v, probs, accuracy) if approx else F.percentile(v, probs)
         aggs += [
             F.count(v).alias(f"c{i}"),
             F.avg(v).alias(f"m{i}"),
             F.stddev_samp(v).alias(f"s{i}"),
             F.min(v).alias(f"lo{i}"),
-            q.alias(f"q{i}"),
             F.max(v).alias(f"hi{i}"),
         ]
+        if approx:
+            aggs.append(F.percentile_approx(v, probs, accuracy).alias(f"q{i}"))
     row = df.agg(*aggs)
+    exact = None if approx else exact_quantiles(df, cols, probs)
+
+    def quart(i: int, c: str, j: int):
+        if approx:
+            return F.col(f"q{i}")[j].cast("double")
+        value = exact[(c, probs[j])]
+        return F.lit(value).cast("double")
+
     entries = F.array(
         *[
             F.struct(
-                F.lit(i).alias("pos"),
                 F.lit(c).alias("column_name"),
                 F.col(f"c{i}").alias("count"),
                 F.col(f"m{i}").alias("mean"),
                 F.col(f"s{i}").alias("std"),
                 F.col(f"lo{i}").alias("min"),
-                F.col(f"q{i}")[0].cast("double").alias("q1"),
-                F.col(f"q{i}")[1].cast("double").alias("median"),
-                F.col(f"q{i}")[2].cast("double").alias("q3"),
+                quart(i, c, 0).alias("q1"),
+                quart(i, c, 1).alias("median"),
+                quart(i, c, 2).alias("q3"),
                 F.col(f"hi{i}").alias("max"),
             )
             for i, c in enumerate(cols)
         ]
     )
     # One aggregate row exploded: rows come out in column order without a sort.
-    return row.select(F.explode(entries).alias("e")).select("e.*").drop("pos")
+    return row.select(F.explode(entries).alias("e")).select("e.*")
 
 
 def _scalar_row(df: DataFrame, *aggs):

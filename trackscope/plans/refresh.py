@@ -54,8 +54,16 @@ def gold_record_prefix(table: str) -> str:
     return f"{GOLD_PREFIX}{ns}:"
 
 
-def gold_products(silver: DataFrame, products=tuple(GOLD_KEYS)) -> dict[str, DataFrame]:
-    """The gold products of ``silver`` that meet their minimum (1,000 complete tracks for clusters, 100 for recommendations)."""
+# Default of gold_products' clustering argument: fit from the given silver.
+_FIT = object()
+
+
+def gold_products(silver: DataFrame, products=tuple(GOLD_KEYS), clustering=_FIT) -> dict[str, DataFrame]:
+    """The gold products of ``silver`` that meet their minimum (1,000 complete tracks for clusters, 100 for recommendations).
+
+    One clustering fit serves the three cluster tables; pass ``clustering`` to
+    reuse a fit the caller already has (None for none).
+    """
     spark = silver.sparkSession
     builders: dict[str, Callable[[], DataFrame]] = {
         "artist_popularity": lambda: gold.artist_popularity(silver),
@@ -65,8 +73,8 @@ def gold_products(silver: DataFrame, products=tuple(GOLD_KEYS)) -> dict[str, Dat
     }
     out = {name: builders[name]() for name in products if name in builders}
     if any(p in CLUSTER_TABLES for p in products):
-        cl = C.fit_clusters(silver, FEATURES, k=5, min_rows=1000)
-        if cl is not None:
+        cl = C.fit_clusters(silver, FEATURES, k=5, min_rows=1000) if clustering is _FIT else clustering
+        if cl is not None and cl.stats.count >= 1000:
             shared = cl
             if "track_clusters" in products:
                 out["track_clusters"] = C.track_clusters(shared, spark)
@@ -261,11 +269,12 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     silver_rows = write_parquet(clean_tracks(bronze), root + "/silver")
     silver = spark.read.parquet(root + "/silver").persist(StorageLevel.MEMORY_AND_DISK)
     write_csv(silver, root + "/silver_csv")
-    tables = write_gold(spark, gold_products(silver, FULL_REFRESH_GOLD), root)
+    # One fit serves the cluster tables (1,000 complete tracks) and the saved model (100).
+    cl = C.fit_clusters(silver, FEATURES, k=5, min_rows=100)
+    tables = write_gold(spark, gold_products(silver, FULL_REFRESH_GOLD, clustering=cl), root)
     gold_rows = sum(t.count() for t in tables.values())
     write_reports(spark, report_tables(spark, tables), root)
 
-    cl = C.fit_clusters(silver, FEATURES, k=5, min_rows=100)
     if cl is not None:
         save_model(spark, cl.model, root + "/models/kmeans_audio_clusters", FEATURES, cl.stats)
         points = cl.assigned.select("id", "cluster", *[F.col(C.z_column(f)).alias(f) for f in FEATURES])
