@@ -73,3 +73,14 @@ def test_histogram_maximum_in_last_bin(spark):
     const = histogram(spark.createDataFrame([(4.0,), (4.0,)], "v double"), "v", 3).collect()
     assert const[0]["bin_start"] == 3.5 and sum(r["track_count"] for r in const) == 2
     assert histogram(df.where(F.lit(False)), "v", 3).count() == 0
+
+
+def test_bounded_memory_quartiles_match_exact(spark):
+    from trackscope.operators.profile import exact_quantiles
+
+    # Made-up column with heavy ties and a long tail.
+    rows = [(None if v is None else float(v),) for v in [1] * 500 + list(range(2000)) + [7] * 300 + [None] * 10]
+    df = spark.createDataFrame(rows, "v double")
+    got = exact_quantiles(df, ["v"], [0.0, 0.25, 0.5, 0.75, 0.9, 1.0])
+    exact = df.agg(F.percentile("v", [0.0, 0.25, 0.5, 0.75, 0.9, 1.0])).first()[0]
+    assert [got[("v", p)] for p in [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]] == exact

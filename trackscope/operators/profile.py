@@ -157,55 +157,64 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     return out
 
 
+# Columns with at most this many values get their exact quartiles from Spark's
+# ``percentile``, which keeps a column's distinct values in one task; larger
+# columns use :func:`exact_quantiles`, whose memory does not grow with the table.
+IN_TASK_QUANTILE_LIMIT = 2_000_000
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None, approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Per numeric column: count, mean, sample std, min, quartiles, max, all as doubles.
 
-    Quartiles are exact with linear interpolation at position (n - 1) p
-    (:func:`exact_quantiles`, bounded memory at any size), or with ``approx``
-    from ``percentile_approx`` at the given accuracy (rank error at most
-    count / accuracy), which saves two passes.
+    Quartiles are exact with linear interpolation at position (n - 1) p, or
+    with ``approx`` from ``percentile_approx`` at the given accuracy (rank
+    error at most count / accuracy).  The statistics are a few scalars per
+    column, so they are gathered first and the table is built from them.
     """
+    spark = df.sparkSession
     cols = list(cols) if cols is not None else numeric_columns(df)
     probs = [0.25, 0.5, 0.75]
+    vals = {c: nan_to_null(F.col(f"`{c}`").cast("double")) for c in cols}
     aggs = []
     for i, c in enumerate(cols):
-        v = nan_to_null(F.col(f"`{c}`").cast("double"))
-        aggs += [
-            F.count(v).alias(f"c{i}"),
-            F.avg(v).alias(f"m{i}"),
-            F.stddev_samp(v).alias(f"s{i}"),
-            F.min(v).alias(f"lo{i}"),
-            F.max(v).alias(f"hi{i}"),
-        ]
+        v = vals[c]
+        aggs += [F.count(v).alias(f"c{i}"), F.avg(v).alias(f"m{i}"), F.stddev_samp(v).alias(f"s{i}"),
+                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
         if approx:
             aggs.append(F.percentile_approx(v, probs, accuracy).alias(f"q{i}"))
-    row = df.agg(*aggs)
-    exact = None if approx else exact_quantiles(df, cols, probs)
-
-    def quart(i: int, c: str, j: int):
-        if approx:
-            return F.col(f"q{i}")[j].cast("double")
-        value = exact[(c, probs[j])]
-        return F.lit(value).cast("double")
-
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"c{i}").alias("count"),
-                F.col(f"m{i}").alias("mean"),
-                F.col(f"s{i}").alias("std"),
-                F.col(f"lo{i}").alias("min"),
-                quart(i, c, 0).alias("q1"),
-                quart(i, c, 1).alias("median"),
-                quart(i, c, 2).alias("q3"),
-                F.col(f"hi{i}").alias("max"),
-            )
-            for i, c in enumerate(cols)
-        ]
+    row = df.agg(*aggs).first()
+    quart: dict = {}
+    if approx:
+        for i, c in enumerate(cols):
+            q = row[f"q{i}"]
+            for j, p in enumerate(probs):
+                quart[(c, p)] = None if q is None else float(q[j])
+    else:
+        small = [c for i, c in enumerate(cols) if row[f"c{i}"] <= IN_TASK_QUANTILE_LIMIT]
+        large = [c for c in cols if c not in small]
+        if small:
+            qrow = df.agg(*[F.percentile(vals[c], probs).alias(f"q{i}") for i, c in enumerate(small)]).first()
+            for i, c in enumerate(small):
+                q = qrow[f"q{i}"]
+                for j, p in enumerate(probs):
+                    quart[(c, p)] = None if q is None else float(q[j])
+        if large:
+            from trackscope.sources.materialize import materialize
+
+            table = materialize(df.select(*[vals[c].alias(c) for c in large]), "describe_input")
+            quart.update(exact_quantiles(table, large, probs))
+    out = []
+    for i, c in enumerate(cols):
+        def num(x):
+            return None if x is None else float(x)
+
+        out.append((c, int(row[f"c{i}"]), num(row[f"m{i}"]), num(row[f"s{i}"]), num(row[f"lo{i}"]),
+                    *[num(quart.get((c, p))) for p in probs], num(row[f"hi{i}"])))
+    schema = (
+        "column_name string, count bigint, mean double, std double, min double, "
+        "q1 double, median double, q3 double, max double"
     )
-    # One aggregate row exploded: rows come out in column order without a sort.
-    return row.select(F.explode(entries).alias("e")).select("e.*")
+    return spark.createDataFrame(out, schema)
 
 
 def _scalar_row(df: DataFrame, *aggs):
