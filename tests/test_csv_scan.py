@@ -1,4 +1,4 @@
-"""CSV export parsing compared with a character-by-character reference parser."""
+"""CSV export parsing compared with a character-by-character parser written by hand."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from trackscope.sources.csv_lines import HEADER, parse_csv_lines
 NULLS = {"", "NA", "N/A", "NaN", "nan", "None", "null"}
 
 
-def reference_fields(text: str):
+def hand_split(text: str):
     """Split one line; None when a quote does not close or stray text follows a closing quote."""
     fields, i, n = [], 0, len(text)
     while True:
@@ -47,8 +47,8 @@ def reference_fields(text: str):
             return fields
 
 
-def reference_row(text: str):
-    parts = reference_fields(text)
+def hand_row(text: str):
+    parts = hand_split(text)
     if parts is None or len(parts) != len(RAW_FIELDS):
         return None
     out = []
@@ -76,13 +76,13 @@ def reference_row(text: str):
     return out
 
 
-def reference_scan(lines):
+def hand_scan(lines):
     rows, bad = {}, set()
     for file_name, line_no, line in lines:
         text = line.lstrip("﻿").rstrip("\r")
         if line_no == 0 or text.strip() == "" or text == HEADER:
             continue
-        row = reference_row(text)
+        row = hand_row(text)
         if row is None:
             bad.add((file_name, line_no))
         else:
@@ -93,7 +93,7 @@ def reference_scan(lines):
 def _check(spark, folder):
     table = pq.read_table(folder + "/track_csv_lines.parquet").to_pylist()
     lines = [(r["file_name"], r["line_no"], r["line"]) for r in table]
-    exp_rows, exp_bad = reference_scan(lines)
+    exp_rows, exp_bad = hand_scan(lines)
     scan = parse_csv_lines(spark.read.parquet(folder + "/track_csv_lines.parquet"))
     got = {(r["file_name"], r["line_no"]): list(r)[2:] for r in scan.rows.collect()}
     got_bad = {(r["file_name"], r["line_no"]) for r in scan.quarantine.collect()}
