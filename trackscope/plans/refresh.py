@@ -133,6 +133,25 @@ def _manifest(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+def built_gold(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Gold built from the stored silver of ``folder`` (rebuilt first when absent or empty).
+
+    The tables are written once per session and folder under the gold
+    rebuild's folder; the export, publishing and report jobs read them.
+    """
+    from trackscope.plans.models import _shared
+
+    def build():
+        root = job_root(spark, "gold_rebuild")
+        silver = _stored_silver(spark, folder, root).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return write_gold(spark, gold_products(silver), root)
+        finally:
+            silver.unpersist()
+
+    return _shared(spark, ("gold", folder), build)
+
+
 def gold_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every gold product from stored silver (rebuilt first when absent or empty).
 
@@ -140,32 +159,24 @@ def gold_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     the key-value store under its declared key.  Returns ``table_name, rows``.
     """
     root = job_root(spark, "gold_rebuild")
-    silver = _stored_silver(spark, folder, root).persist(StorageLevel.MEMORY_AND_DISK)
-    tables = write_gold(spark, gold_products(silver), root)
+    tables = built_gold(spark, folder)
     export_gold_csv(tables, root)
     publish_gold(tables, root + "/store")
-    silver.unpersist()
     rows = [(name, tables[name].count()) for name in GOLD_KEYS if name in tables]
     return _manifest(spark, rows, "table_name string, rows bigint")
 
 
 def gold_export_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write every gold table as a headed CSV folder; returns ``table_name, path, rows``."""
-    root = job_root(spark, "gold_export_csv")
-    silver = _stored_silver(spark, folder, root).persist(StorageLevel.MEMORY_AND_DISK)
-    tables = write_gold(spark, gold_products(silver), root)
-    manifest = export_gold_csv({n: tables[n] for n in GOLD_KEYS if n in tables}, root)
-    silver.unpersist()
+    tables = built_gold(spark, folder)
+    manifest = export_gold_csv({n: tables[n] for n in GOLD_KEYS if n in tables}, job_root(spark, "gold_export_csv"))
     return _manifest(spark, manifest, "table_name string, path string, rows bigint")
 
 
 def gold_publish_records(spark: SparkSession, folder: str) -> DataFrame:
     """Publish each gold table to the store under its declared key; returns ``table_name, records``."""
-    root = job_root(spark, "gold_publish_records")
-    silver = _stored_silver(spark, folder, root).persist(StorageLevel.MEMORY_AND_DISK)
-    tables = write_gold(spark, gold_products(silver), root)
-    counts = publish_gold({n: tables[n] for n in GOLD_KEYS if n in tables}, root + "/store")
-    silver.unpersist()
+    tables = built_gold(spark, folder)
+    counts = publish_gold({n: tables[n] for n in GOLD_KEYS if n in tables}, job_root(spark, "gold_publish_records") + "/store")
     return _manifest(spark, counts, "table_name string, records bigint")
 
 
@@ -237,10 +248,7 @@ def write_reports(spark: SparkSession, built: dict[str, DataFrame | None], root:
 def report_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """Build and write the nine report tables from gold; returns ``report, produced, rows``."""
     root = job_root(spark, "report_bundle")
-    silver = _stored_silver(spark, folder, root).persist(StorageLevel.MEMORY_AND_DISK)
-    tables = write_gold(spark, gold_products(silver), root)
-    rows = write_reports(spark, report_tables(spark, tables), root)
-    silver.unpersist()
+    rows = write_reports(spark, report_tables(spark, built_gold(spark, folder)), root)
     return _manifest(spark, rows, "report string, produced boolean, rows bigint")
 
 
