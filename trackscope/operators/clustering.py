@@ -31,6 +31,8 @@ from trackscope.operators.standardize import ScaleStats, scale_stats
 from trackscope.schema import FEATURES
 from trackscope.sources.materialize import materialize
 
+ROWS_PER_PARTITION = 250_000
+
 PROFILE_METRICS = ["avg_popularity", "avg_danceability", "avg_energy", "avg_acousticness", "avg_valence", "avg_tempo"]
 
 
@@ -160,7 +162,10 @@ def fit_clusters(
     zcols = [z_column(f) for f in features]
     assembler = VectorAssembler(inputCols=zcols, outputCol="__vec")
     points = assembler.transform(scaler.transform(complete.select(*features))).select("__vec", *zcols)
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
+    # Each K-means iteration is a job over these rows: partitions of about
+    # ROWS_PER_PARTITION rows keep per-task overhead low on small inputs and
+    # grow with large ones.
+    points = points.repartition(max(2, -(-stats.count // ROWS_PER_PARTITION))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         kmeans, cost = fit_kmeans(points.select("__vec"), k, n_init, seed, max_iter, parallelism=parallelism)
         centers = refine_centers(points, zcols, kmeans.clusterCenters())
