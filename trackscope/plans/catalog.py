@@ -243,3 +243,30 @@ FROM y WHERE yr IS NOT NULL GROUP BY yr ORDER BY yr"""
 TRACK_LOOKUP_SQL = "WITH " + layers.SILVER_SQL + """,
 hot AS (SELECT track_id FROM track_rows GROUP BY track_id ORDER BY count(*) DESC, track_id LIMIT 1)
 SELECT * FROM silver WHERE id IN (SELECT track_id FROM hot)"""
+
+
+def duplicate_track_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Track ids with more than one raw row: how many, how their genre and popularity vary, which row wins.
+
+    An audit of the last-row-wins rule.  Distinct counts are planned as a
+    two-level aggregate (per id and value, then per id), so a hot id is
+    combined on the map side.
+    """
+    raw = read_track_rows(spark, folder)
+    report = raw.groupBy("track_id").agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.countDistinct("track_genre").alias("distinct_genres"),
+        F.countDistinct("popularity").alias("distinct_popularity"),
+        F.min("popularity").alias("min_popularity"),
+        F.max("popularity").alias("max_popularity"),
+        F.max("src_pos").alias("last_src_pos"),
+    )
+    return report.where(F.col("raw_rows") > 1).orderBy(F.desc("raw_rows"), F.asc("track_id"))
+
+
+# Repeated track ids with the spread of their genres and popularity.
+DUPLICATE_TRACK_REPORT_SQL = """
+SELECT track_id, count(*) AS raw_rows, count(DISTINCT track_genre) AS distinct_genres,
+       count(DISTINCT popularity) AS distinct_popularity, min(popularity) AS min_popularity,
+       max(popularity) AS max_popularity, max(src_pos) AS last_src_pos
+FROM track_rows GROUP BY track_id HAVING count(*) > 1 ORDER BY raw_rows DESC, track_id"""
