@@ -270,3 +270,30 @@ SELECT track_id, count(*) AS raw_rows, count(DISTINCT track_genre) AS distinct_g
        count(DISTINCT popularity) AS distinct_popularity, min(popularity) AS min_popularity,
        max(popularity) AS max_popularity, max(src_pos) AS last_src_pos
 FROM track_rows GROUP BY track_id HAVING count(*) > 1 ORDER BY raw_rows DESC, track_id"""
+
+
+def artist_track_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Per credited artist (credits split on ";") and release year parsed from the raw text: tracks and mean popularity.
+
+    Follows an artist's output over time.  Tracks without a parsable year,
+    and NULL or empty names, are left out.  A single grouped aggregate with
+    partial aggregation, so prolific artists are combined on the map side.
+    """
+    silver = load_silver(spark, folder, artist_sep=";", release_from_text=True)
+    pairs = silver.select(F.explode("artists").alias("artist"), "release_year", "popularity").where(
+        (F.col("artist") != "") & F.col("release_year").isNotNull()
+    )
+    return (
+        pairs.groupBy("artist", "release_year")
+        .agg(F.count(F.lit(1)).alias("track_count"), F.avg(F.col("popularity").cast("double")).alias("avg_popularity"))
+        .orderBy("artist", "release_year")
+    )
+
+
+# Per artist and parsed release year.
+ARTIST_TRACK_TRENDS_SQL = "WITH " + layers.SILVER_SQL.replace("string_split(artists, ', ')", "string_split(artists, ';')") + """,
+y AS (SELECT *, CAST(""" + _RELEASE_YEAR_CASE.replace("r,", "release_date_raw,").replace("(r ", "(release_date_raw ") + """ AS INTEGER) AS yr FROM silver),
+pairs AS (SELECT unnest(artists) AS artist, yr, popularity FROM y)
+SELECT artist, yr AS release_year, count(*) AS track_count, avg(popularity) AS avg_popularity
+FROM pairs WHERE artist IS NOT NULL AND artist <> '' AND yr IS NOT NULL
+GROUP BY artist, yr ORDER BY artist, release_year"""
