@@ -103,3 +103,21 @@ def test_clustering_is_a_valid_k_means_fixed_point(spark):
     nearest = ((z[:, None, :] - means[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
     assert (nearest == lab).all()
     assert fit_clusters(df.limit(50), COLS, k=5, min_rows=100) is None
+
+
+def test_genre_cluster_mix_shares(spark):
+    from pyspark.sql import functions as F
+
+    from trackscope.operators.clustering import genre_cluster_mix
+
+    df, _ = _points(spark, n=400, dup=False)
+    # Made-up genres: one per planted group, plus a few empty labels that are left out.
+    df = df.withColumn("track_genre", F.when(F.col("a") > 2.5, F.lit("loud")).when(F.col("b") > 2.5, F.lit("soft")).otherwise(F.lit("")))
+    cl = fit_clusters(df, COLS, k=5, min_rows=100)
+    rows = genre_cluster_mix(cl, spark).collect()
+    assert {r["genre"] for r in rows} == {"loud", "soft"}
+    for g in ("loud", "soft"):
+        shares = [r["share_pct"] for r in rows if r["genre"] == g]
+        assert abs(sum(shares) - 100.0) < 1e-9
+    labelled = cl.assigned.where("track_genre <> ''").count()
+    assert sum(r["track_count"] for r in rows) == labelled

@@ -293,3 +293,27 @@ def cluster_center_box_stats(centers_long: DataFrame) -> DataFrame:
     from trackscope.operators.profile import box_stats
 
     return box_stats(centers_long, "feature", "value").drop("n")
+
+
+GENRE_MIX_SCHEMA = "genre string, cluster int, track_count bigint, share_pct double"
+
+
+def genre_cluster_mix(cl: Clustering | None, spark: SparkSession, genre_col: str = "track_genre") -> DataFrame:
+    """Share of each genre's clustered tracks in each cluster, to describe clusters by genre.
+
+    One grouped count per (genre, cluster); each genre's total comes from a
+    window over its at most k rows.  NULL and empty genres are left out.
+    """
+    from pyspark.sql import Window
+
+    if cl is None:
+        return _empty(spark, GENRE_MIX_SCHEMA)
+    counts = (
+        cl.assigned.where(F.col(genre_col).isNotNull() & (F.col(genre_col) != ""))
+        .groupBy(F.col(genre_col).alias("genre"), "cluster")
+        .agg(F.count(F.lit(1)).alias("track_count"))
+    )
+    total = F.sum("track_count").over(Window.partitionBy("genre"))
+    return counts.select("genre", "cluster", "track_count", (F.col("track_count") * F.lit(100.0) / total).alias("share_pct")).orderBy(
+        "genre", "cluster"
+    )

@@ -138,6 +138,11 @@ def cluster_center_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     return C.cluster_center_box_stats(C.cluster_centers_long(C.cluster_centers(cl, spark)))
 
 
+def genre_cluster_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each genre's tracks spread over the audio clusters, in percent."""
+    return C.genre_cluster_mix(audio_clustering(spark, folder), spark)
+
+
 def _z_points(cl: C.Clustering) -> DataFrame:
     return cl.assigned.select("id", "cluster", *[F.col(C.z_column(f)).alias(f) for f in cl.features])
 
