@@ -16,9 +16,14 @@ from pyspark.sql import DataFrame
 from trackscope.session import checkpoint_root
 
 
+def unique_folder(root: str, label: str) -> str:
+    """Path of a new folder under ``root``."""
+    return f"{root.rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared checkpoint root and return it read back."""
     spark = df.sparkSession
-    path = f"{checkpoint_root(spark).rstrip('/')}/tables/{label}-{uuid.uuid4().hex}"
+    path = unique_folder(checkpoint_root(spark), label)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
