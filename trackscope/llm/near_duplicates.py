@@ -168,6 +168,7 @@ def likely_links(sketches: DataFrame, similarity: float) -> DataFrame:
         .select("id", F.xxhash64("band", "key").alias("group"))
     )
     shared = bands.groupBy("group").agg(F.count("*").alias("members")).where("members > 1")
+    shared = materialize(shared, "shared-bands")  # so that the join below can split large groups
     groups = bands.join(shared, "group").join(sketches.select("id", "bands"), "id").withColumn("weight", F.lit(0))
     return _link_groups(groups, ["bands"], link)
 
