@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trackscope.sources.materialize import materialize
+
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
     """128-bit key of a line without outer ASCII white space and with A-Z lower-cased; None if too short."""
@@ -62,6 +64,7 @@ def drop_shared_lines(
         .agg(F.count_distinct("id").alias("holders"), F.min("id").alias("keeper"))
         .where(F.col("holders") >= min_docs)
     )
+    shared = materialize(shared, "shared-lines")  # so that the join below can split a line most documents hold
     dropped = (
         keys.join(shared, "key")
         .where(F.col("id") != F.col("keeper"))
