@@ -129,7 +129,7 @@ def count_answers(requests: DataFrame, parts: int) -> DataFrame:
                 yield _answers(table.slice(lo, hi - lo))
 
     schema = "part int, chunk int, totals binary, tokens long, different long"
-    return requests.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(answer, schema)
+    return requests.repartitionById(parts, "part").sortWithinPartitions("part").mapInArrow(answer, schema)
 
 
 def _answers(table: pa.Table) -> pa.RecordBatch:
@@ -191,7 +191,7 @@ def _by_chunk(chunked: DataFrame, answers: DataFrame, chunks: int, work, schema:
         blank.cast("binary").alias("text"),
     )
     return (
-        texts.union(given).repartition(chunks, "chunk").sortWithinPartitions("chunk", "part").mapInArrow(run, schema)
+        texts.union(given).repartitionById(chunks, "chunk").sortWithinPartitions("chunk", "part").mapInArrow(run, schema)
     )
 
 
@@ -207,7 +207,7 @@ def held_out_histogram(chunked: DataFrame, answers: DataFrame, chunks: int, toke
         return pa.RecordBatch.from_arrays([pa.array(x) for x in (*seen.astype(np.int64), n)], names)
 
     names = ["bucket", "bigram", "unigram", "n"]
-    found = _by_chunk(chunked.where("held_out"), answers, chunks, tally, ", ".join(f"{x} long" for x in names))
+    found = _by_chunk(chunked.where("held_out"), answers, 2 * chunks, tally, ", ".join(f"{x} long" for x in names))
     return found.groupBy(*names[:3]).agg(F.sum("n").alias("n"))
 
 
