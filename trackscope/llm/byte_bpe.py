@@ -8,10 +8,11 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -21,6 +22,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Longer texts are encoded in pieces of about so many characters.
 PIECE_CHARS = 1 << 16
 
+#: Documents whose ids are held at a time.
+GROUP_ROWS = 200
+
 #: Between a visible character and a space no match of the split pattern can be under way.
 _SAFE_CUT = re.compile(r"(?<=\S)(?= )")
 
@@ -54,41 +58,31 @@ def encode_text(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
     return np.concatenate([encoding.encode_to_numpy(x, disallowed_special=()) for x in safe_pieces(text)])
 
 
-def default_ranks_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-
-
-def encode(text: Column | str, ranks_path: str | None = None) -> Column:
-    """Array of the token ids of a string column; a null or empty text has none.
+def encode_documents(docs: DataFrame, text_col: str = "text", ranks_path: str | None = None) -> DataFrame:
+    """``docs`` with ``token_ids`` and, from those, ``decoded`` bytes; columns of these names are replaced.
 
-    ``ranks_path`` is read on the executors; by default it is the
-    multilingual rank file in the folder that TOKENIZER_DIR names there.
+    A null or empty text has no ids.  ``ranks_path`` is read on the executors;
+    by default it is the multilingual rank file in the folder that
+    TOKENIZER_DIR names there.
     """
-
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        encoding = load_encoding(ranks_path or default_ranks_path())
-        return pd.Series([encode_text(encoding, x or "").astype(np.int32) for x in texts], dtype=object)
-
-    return ids(text)
-
-
-def decode(ids: Column | str, ranks_path: str | None = None) -> Column:
-    """The bytes that an array of token ids stands for; null ids give no bytes."""
-
-    @F.pandas_udf("binary")
-    def decoded(rows: pd.Series) -> pd.Series:
-        encoding = load_encoding(ranks_path or default_ranks_path())
-        return pd.Series([b"" if x is None else encoding.decode_bytes(x.tolist()) for x in rows], dtype=object)
-
-    return decoded(ids)
-
-
-def encode_documents(docs: DataFrame, text_col: str = "text", ranks_path: str | None = None) -> DataFrame:
-    """``docs`` with ``token_ids`` and, from those, ``decoded`` bytes; columns of these names are replaced."""
-    return docs.withColumn("token_ids", encode(text_col, ranks_path)).withColumn(
-        "decoded", decode("token_ids", ranks_path)
-    )
+    docs = docs.drop("token_ids", "decoded")
+    place = docs.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = load_encoding(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+        for batch in batches:
+            for start in range(0, batch.num_rows, GROUP_ROWS):
+                part = batch.slice(start, GROUP_ROWS)
+                ids = [encode_text(encoding, text.as_py() or "") for text in part.column(place)]
+                ends = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
+                decoded = pa.array([encoding.decode_bytes(x.tolist()) for x in ids], pa.binary())
+                listed = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([*part.columns, listed, decoded], names)
+
+    names = [*docs.columns, "token_ids", "decoded"]
+    schema = T.StructType([*docs.schema.fields])
+    schema = schema.add("token_ids", T.ArrayType(T.IntegerType())).add("decoded", T.BinaryType())
+    return docs.mapInArrow(run, schema)
 
 
 def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:

@@ -141,8 +141,9 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Li
     """Fit the classifier on the notices and on the paragraphs of ``SAMPLE_DOCUMENTS`` documents."""
     notices = [[_ngrams(x) for x in texts] for texts in NOTICES.values()]
     known = np.unique(np.concatenate([x for own in notices for x in own]))
-    sample = docs.where(F.length(text_col) > 0).orderBy(F.xxhash64(id_col)).limit(SAMPLE_DOCUMENTS)
-    lines = [x[:2000] for row in sample.select(text_col).collect() for x in row[0].split("\n") if x.strip()]
+    ids = docs.select(id_col).orderBy(F.xxhash64(id_col)).limit(SAMPLE_DOCUMENTS)
+    sample = docs.join(F.broadcast(ids.distinct()), id_col, "left_semi").select(text_col).limit(SAMPLE_DOCUMENTS)
+    lines = [x[:2000] for row in sample.collect() for x in (row[0] or "").split("\n") if x.strip()]
     notice_like = [np.isin(_ngrams(x), known).sum() >= 3 for x in lines]
     rows = _training_rows([x for x, like in zip(lines, notice_like) if not like])
     untrained = np.zeros((len(NOTICES) + 1, len(known)))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,7 +102,7 @@ def document_features(docs: DataFrame, id_col: str, text_col: str, lang_col: str
     fields = ["id", "lang", *_COUNTS, "chars", "words"]
     counts = ", ".join(f"{k} long" for k in _COUNTS)
     schema = T.StructType([T.StructField("id", docs.schema[id_col].dataType)])
-    schema.fields += T._parse_datatype_string(f"lang string, {counts}, chars array<long>, words array<long>").fields
+    schema.fields += T.StructType.fromDDL(f"lang string, {counts}, chars array<long>, words array<long>").fields
     texts = docs.select(
         F.col(id_col).alias("id"),
         F.col(lang_col).cast("string").alias("lang"),
@@ -110,18 +111,21 @@ def document_features(docs: DataFrame, id_col: str, text_col: str, lang_col: str
     return texts.mapInArrow(measure, schema)
 
 
-def jensen_shannon(p: Column, q: Column) -> Column:
-    """Jensen-Shannon distance (0 to 1) between two arrays of counts; null if either has no counts."""
+def jensen_shannon(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+    """Jensen-Shannon distance (0 to 1) between rows of counts; NaN if either row has none."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        p, q = (x / x.sum(axis=1, keepdims=True) for x in (p, q))
+        middle = (p + q) / 2
+        halves = [np.where(x > 0, x * np.log2(x / middle), x) for x in (p, q)]
+        return np.sqrt(np.maximum(sum(halves).sum(axis=1) / 2, 0))
 
-    def share(counts: Column) -> Column:
-        total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
-        return F.transform(counts, lambda x: x / F.when(total > 0, total))
 
-    def half(x: Column, y: Column) -> Column:
-        return F.when(x > 0, x * F.log2(2 * x / (x + y))).when(x == 0, F.lit(0.0))
-
-    terms = F.zip_with(share(p), share(q), lambda x, y: (half(x, y) + half(y, x)) / 2)
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, x: a + x), F.lit(0.0)))
+@F.pandas_udf(T.DoubleType())
+def histogram_distance(own: pd.Series, reference: pd.Series) -> pd.Series:
+    """Distance between two columns of histograms; null where one is empty."""
+    if own.empty:
+        return pd.Series(dtype=float)
+    return pd.Series(jensen_shannon(np.stack(own).astype(float), np.stack(reference).astype(float)))
 
 
 def language_references(features: DataFrame) -> DataFrame:
@@ -157,8 +161,8 @@ def judge_documents(
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     diverges = (F.col("char_distance") > max_char_distance) | (F.col("word_distance") > max_word_distance)
     return (
-        judged.withColumn("char_distance", jensen_shannon(F.col("chars"), F.col("ref_chars")))
-        .withColumn("word_distance", jensen_shannon(F.col("words"), F.col("ref_words")))
+        judged.withColumn("char_distance", histogram_distance("chars", "ref_chars"))
+        .withColumn("word_distance", histogram_distance("words", "ref_words"))
         .select(
             F.col("id").alias(id_col),
             *_COUNTS,
