@@ -40,8 +40,8 @@ def seeded_unit(seed: int, c: str | Column, resolution: int = 1_000_000) -> Colu
 
 
 # Word pattern: a word character followed by word characters or apostrophes;
-# (?U) makes \w match Unicode letters and digits, not only ASCII.
-WORD_PATTERN = r"(?U)(\w[\w']*)"
+# word characters are Unicode letters and digits and the underscore.
+WORD_PATTERN = r"([\p{L}\p{N}_][\p{L}\p{N}_']*)"
 
 
 def word_tokens(c: str | Column) -> Column:

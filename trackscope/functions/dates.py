@@ -30,11 +30,11 @@ def release_year(c: str | Column, max_year: int = DEFAULT_MAX_YEAR) -> Column:
     def part(pattern: str, idx: int) -> Column:
         return F.regexp_extract(s, pattern, idx).try_cast("int")
 
-    ymd = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-    ym = r"^([0-9]{4})-([0-9]{1,2})$"
-    y_only = r"^([0-9]{4})$"
-    dmy = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$"
-    mdy = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+    ymd = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
+    ym = r"^([0-9]{4})-([0-9]{1,2})\z"
+    y_only = r"^([0-9]{4})\z"
+    dmy = r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})\z"
+    mdy = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
     lead = r"^([0-9]{4})"
 
     y1, m1, d1 = part(ymd, 1), part(ymd, 2), part(ymd, 3)

@@ -301,7 +301,11 @@ def feature_correlation(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFr
     """
     cols = list(cols)
     kept = complete_cases(df, cols).select(*[F.col(c).cast("double").alias(c) for c in cols])
-    means_row = kept.agg(F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(c) for c in cols]).first()
+    means_row = kept.agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.avg(c).alias(c) for c in cols],
+        *[(F.min(c) < F.max(c)).alias(f"{c}_varies") for c in cols],
+    ).first()
     n = int(means_row["n"])
     spark = df.sparkSession
     schema = "feature_a string, feature_b string, correlation double"
@@ -321,7 +325,7 @@ def feature_correlation(df: DataFrame, cols: Sequence[str] = FEATURES) -> DataFr
                 F.struct(
                     F.lit(a).alias("feature_a"),
                     F.lit(b).alias("feature_b"),
-                    F.when((sii > 0) & (sjj > 0), value).cast("double").alias("correlation"),
+                    F.when(F.lit(means_row[f"{a}_varies"] and means_row[f"{b}_varies"]), value).cast("double").alias("correlation"),
                 )
             )
     # One aggregate row exploded: rows come out in pair order without a sort.

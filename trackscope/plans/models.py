@@ -66,21 +66,9 @@ def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return cl.assigned.select("vec_id", "cluster")
 
 
-# Fitted models shared by the jobs of one session, keyed by input folder and settings:
-# every cluster product of a folder comes from one fit, as do the forest's reports.
-_FITS: dict = {}
-
-
-def _shared(spark: SparkSession, key: tuple, fit):
-    full = (spark.sparkContext.applicationId,) + key
-    if full not in _FITS:
-        _FITS[full] = fit()
-    return _FITS[full]
-
-
 def audio_clustering(spark: SparkSession, folder: str, k: int = 5, min_rows: int = 1000) -> C.Clustering | None:
-    """The audio-feature clustering of complete silver tracks (one fit per session and folder)."""
-    cl = _shared(spark, ("audio", folder, k), lambda: C.fit_clusters(load_silver(spark, folder), FEATURES, k=k, min_rows=100))
+    """The audio-feature clustering of complete silver tracks."""
+    cl = C.fit_clusters(load_silver(spark, folder), FEATURES, k=k, min_rows=100)
     return None if cl is None or cl.stats.count < min_rows else cl
 
 
@@ -210,7 +198,7 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
 
 def popularity_fit(spark: SparkSession, folder: str) -> forest.PopularityModel:
     """The fitted popularity forest and its test predictions (one fit per session and folder)."""
-    return _shared(spark, ("forest", folder), lambda: forest.fit_popularity_model(load_silver(spark, folder)))
+    return forest.fit_popularity_model(load_silver(spark, folder))
 
 
 def popularity_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ are built from it, and one clustering fit serves the three cluster tables.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable
 
@@ -136,20 +137,14 @@ def _manifest(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 def built_gold(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Gold built from the stored silver of ``folder`` (rebuilt first when absent or empty).
 
-    The tables are written once per session and folder under the gold
-    rebuild's folder; the export, publishing and report jobs read them.
+    Silver and gold lie in a folder of their own for each input folder.
     """
-    from trackscope.plans.models import _shared
-
-    def build():
-        root = job_root(spark, "gold_rebuild")
-        silver = _stored_silver(spark, folder, root).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return write_gold(spark, gold_products(silver), root)
-        finally:
-            silver.unpersist()
-
-    return _shared(spark, ("gold", folder), build)
+    root = job_root(spark, "gold_rebuild") + "/" + hashlib.sha256(folder.encode()).hexdigest()[:16]
+    silver = _stored_silver(spark, folder, root).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return write_gold(spark, gold_products(silver), root)
+    finally:
+        silver.unpersist()
 
 
 def gold_rebuild(spark: SparkSession, folder: str) -> DataFrame:

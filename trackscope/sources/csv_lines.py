@@ -27,7 +27,8 @@ FALSE_TOKENS = ["False", "false", "FALSE"]
 # The export's header: an unnamed row-number column, then the named columns.
 HEADER = "," + ",".join(RAW_COLUMNS[1:])
 
-_FIELD = r'("(?:[^"]|"")*"|[^",][^,]*|)'
+# Possessive runs: the matcher keeps no state per character, so fields may have any length.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^",][^,]*+|)'
 _LINE = r"^(," + _FIELD + r")+$"
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"

@@ -67,6 +67,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> int:
         .option("header", "true")
         .option("quote", '"')
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("nullValue", "")
         .option("timestampNTZFormat", ISO_TIMESTAMP_NTZ)
         .csv(path)
