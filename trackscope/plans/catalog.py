@@ -116,10 +116,14 @@ def most_listed_track(raw: DataFrame) -> DataFrame:
     return counts.orderBy(F.desc("n"), F.asc("track_id")).limit(1).select(F.col("track_id").alias("id"))
 
 
-def track_lookup(spark: SparkSession, folder: str, track_id: str | None = None) -> DataFrame:
-    """The silver row of one track.  Without an id, the most re-listed track is looked up."""
+#: Stands for the id of the most re-listed track.
+MOST_LISTED = "(most listed)"
+
+
+def track_lookup(spark: SparkSession, folder: str, track_id: str | None = MOST_LISTED) -> DataFrame:
+    """The silver row of one track, by default the most re-listed one; no row for an unknown or null id."""
     silver = load_silver(spark, folder)
-    if track_id is not None:
+    if track_id != MOST_LISTED:
         return layers.lookup_track(silver, track_id)
     wanted = most_listed_track(read_track_rows(spark, folder))
     return silver.join(F.broadcast(wanted), "id", "left_semi").select(*silver.columns)
