@@ -49,7 +49,9 @@ def latest_per_key(df: DataFrame, key: str, order_col: str, repeats: bool = Fals
     winners = df.groupBy(key).agg(F.max(order_col).alias(order_col))
     kept = df.join(winners, [key, order_col], "left_semi")
     if repeats:
-        kept = kept.dropDuplicates([key, order_col])
+        # Written as an aggregate: exceptAll fails on results of dropDuplicates.
+        others = [c for c in df.columns if c not in (key, order_col)]
+        kept = kept.groupBy(key, order_col).agg(F.count(F.lit(1)).alias("__n"), *[F.first(f"`{c}`").alias(c) for c in others])
     return kept.select(*[F.col(f"`{c}`") for c in df.columns])
 
 

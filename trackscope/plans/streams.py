@@ -1,52 +1,48 @@
-"""Streaming and incremental jobs over the catalog's folders."""
+"""Streaming and incremental jobs over the catalog's folders.
+
+Each stream keeps its table and its checkpoint side by side in a folder of its
+own for each input, so that a later session resumes where the last one stopped.
+"""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from trackscope.session import checkpoint_root, job_root
-from trackscope.sources.tables import read_track_rows
+from trackscope.session import job_root
+from trackscope.sources.materialize import unique_folder
+from trackscope.sources.paths import file_version
+from trackscope.sources.tables import read_track_rows, table_path
 from trackscope.streaming import jobs
 from trackscope.streaming.merge import incremental_silver
 
 
+def _stream_root(spark: SparkSession, job: str, source: str) -> str:
+    """The folder of one stream: a folder source keeps its own as files arrive; a replaced single file gets a new one."""
+    name = f"{source} {file_version(spark, source)}"
+    return job_root(spark, job) + "/" + hashlib.sha256(name.encode()).hexdigest()[:16]
+
+
 def bronze_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze maintained from the raw rows read as a file stream, upserting by track id."""
-    return jobs.bronze_stream(
-        spark,
-        folder,
-        job_root(spark, "bronze_stream_upsert") + "/bronze",
-        checkpoint_root(spark).rstrip("/") + "/bronze_stream_upsert",
-        glob="track_rows.parquet",
-    )
+    source = table_path(folder, "track_rows")
+    return jobs.bronze_stream(spark, source, _stream_root(spark, "bronze_stream_upsert", source))
 
 
 def store_state_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The store's current contents maintained from its write log read as a stream."""
-    return jobs.store_state_stream(
-        spark,
-        folder,
-        job_root(spark, "store_state_stream") + "/state",
-        checkpoint_root(spark).rstrip("/") + "/store_state_stream",
-        glob="store_writes.parquet",
-    )
-
-
-def csv_stream_ingest_from(spark: SparkSession, source_dir: str) -> DataFrame:
-    """CSV export files arriving in ``source_dir`` ingested into bronze, bad lines quarantined."""
-    root = job_root(spark, "csv_stream_ingest")
-    return jobs.csv_stream(
-        spark,
-        source_dir,
-        root + "/bronze",
-        root + "/quarantine",
-        checkpoint_root(spark).rstrip("/") + "/csv_stream_ingest",
-    )
+    source = table_path(folder, "store_writes")
+    return jobs.store_state_stream(spark, source, _stream_root(spark, "store_state_stream", source))
+
+
+def csv_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Export lines ingested into bronze as they arrive, bad lines set aside."""
+    source = table_path(folder, "track_csv_lines")
+    return jobs.csv_stream(spark, source, _stream_root(spark, "csv_stream_ingest", source))
 
 
 def silver_incremental_merge(spark: SparkSession, folder: str, n_batches: int = 4) -> DataFrame:
-    """Silver kept current by merging the raw rows in src_pos batches; returns silver after the last."""
-    root = job_root(spark, "silver_incremental_merge")
-    return incremental_silver(
-        spark, read_track_rows(spark, folder), root + "/silver", checkpoint_root(spark).rstrip("/") + "/silver_incremental_merge", n_batches
-    )
+    """A new silver table grown by merging the raw rows in src_pos batches; returns silver after the last."""
+    path = unique_folder(job_root(spark, "silver_incremental_merge"), "silver")
+    return incremental_silver(spark, read_track_rows(spark, folder), path, n_batches)

@@ -91,6 +91,16 @@ STORE_WRITES_SCHEMA = T.StructType(
     ]
 )
 
+# The catalog export as text lines.
+CSV_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
 # Key prefixes of the store's layers.
 STORE_PREFIX = "tracks:"
 SILVER_PREFIX = "tracks:clean:"

@@ -123,25 +123,3 @@ def parse_csv_lines(lines: DataFrame, fields=RAW_FIELDS, header: str = HEADER) -
     rows = checked.where(F.col("reason").isNull()).select("file_name", "line_no", *[name for name, _ in fields])
     quarantine = checked.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return CsvScan(rows, quarantine)
-
-
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Export files in a folder as lines: ``file_name, line_no, line``.
-
-    Each file is read whole and split on line breaks, which keeps every
-    line's position; a file is one task's input, so files should be of
-    export size rather than one file holding the whole catalog.
-    """
-    files = spark.read.option("wholetext", "true").text(path).select(
-        F.col("_metadata.file_name").alias("file_name"), "value"
-    )
-    return split_file_lines(files)
-
-
-def split_file_lines(files: DataFrame) -> DataFrame:
-    """``file_name, value`` (whole file text) to ``file_name, line_no, line``.
-
-    A trailing line break leaves an empty last line, which parsing skips as blank.
-    """
-    exploded = files.select("file_name", F.posexplode(F.split("value", "\n", -1)).alias("line_no", "line"))
-    return exploded.select("file_name", F.col("line_no").cast("int").alias("line_no"), "line")

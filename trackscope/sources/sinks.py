@@ -26,19 +26,12 @@ def write_parquet(
     path: str,
     mode: str = "overwrite",
     partition_by: Sequence[str] | None = None,
-    dynamic: bool = False,
 ) -> int:
-    """Write ``df`` as a parquet table and return the rows written.
-
-    With ``dynamic`` only the partitions present in ``df`` are replaced,
-    which is how keyed tables are upserted a partition at a time.
-    """
+    """Write ``df`` as a parquet table and return the rows written."""
     observed, obs = _observed(df, "parquet_write")
     writer = observed.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
     return int(obs.get.get("rows", 0) or 0)
 

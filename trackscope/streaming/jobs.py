@@ -1,112 +1,80 @@
-"""Streaming jobs: bronze from raw rows, bronze from arriving CSV files, the store's state from its log.
+"""Streaming jobs: bronze from raw rows, bronze from export lines, the store's state from its log.
 
-Each reads a file stream with a declared schema, processes what has arrived
-(``availableNow``) and upserts every micro-batch into its table with
-``foreachBatch``.  Progress is kept in a checkpoint, so stopping and
-restarting resumes without losing or doubling keys; running again after
-nothing new has arrived leaves the table as it is.
+Each reads a table of parquet files as a stream with a declared schema,
+processes what has arrived (``availableNow``) and appends every micro-batch to
+its keyed table with ``foreachBatch``.  Progress is kept in a checkpoint, so
+stopping and restarting resumes without losing or doubling keys; running again
+after nothing new has arrived leaves the table as it is.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trackscope.operators.layers import nan_to_null_columns
-from trackscope.schema import RAW_COLUMNS, RAW_SCHEMA, STORE_WRITES_SCHEMA
-from trackscope.sources.csv_lines import parse_csv_lines, split_file_lines
+from trackscope.schema import CSV_LINES_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, STORE_WRITES_SCHEMA
+from trackscope.sources.csv_lines import parse_csv_lines
+from trackscope.sources.paths import is_folder
 from trackscope.sources.sinks import write_parquet
-from trackscope.streaming.upsert import merge_latest, read_bucketed
+from trackscope.streaming.upsert import append_batch, read_latest
 
-DEFAULT_BUCKETS = 16
+FILES_PER_BATCH = 1000
+
+
+def table_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A parquet table, one file or a folder of files, as a stream of its rows."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    # File streams watch folders: watch the file's own for its name.
+    folder, name = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
-def bronze_stream(
-    spark: SparkSession,
-    source_dir: str,
-    bronze_path: str,
-    checkpoint: str,
-    glob: str | None = None,
-    max_files_per_trigger: int = 1,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Upsert raw track rows arriving as parquet files into bronze (highest ``src_pos`` per track id wins)."""
-    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    stream = reader.parquet(source_dir)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def bronze_stream(spark: SparkSession, source: str, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Upsert arriving raw track rows into ``root/bronze`` (highest ``src_pos`` per track id wins)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(nan_to_null_columns(batch), bronze_path, "track_id", "src_pos", buckets, checkpoint + "/staging", batch_id)
-
-    _run(stream, handle, checkpoint + "/stream")
-    return read_bucketed(spark, bronze_path, RAW_COLUMNS, RAW_SCHEMA)
-
-
-def csv_stream(
-    spark: SparkSession,
-    source_dir: str,
-    bronze_path: str,
-    quarantine_path: str,
-    checkpoint: str,
-    max_files_per_trigger: int = 1,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
-    """Ingest CSV export files as they arrive: parse, quarantine bad lines, upsert rows into bronze.
-
-    Each file is read whole and taken once.  Quarantined lines are written
-    per batch id, so a replayed batch replaces its own lines instead of
-    adding them twice.
+        append_batch(nan_to_null_columns(batch.select(*RAW_COLUMNS)), root + "/bronze", "track_id", "src_pos", batch_id)
+
+    _run(table_stream(spark, source, RAW_SCHEMA, files_per_batch), handle, root + "/checkpoint")
+    return read_latest(spark, root + "/bronze", RAW_SCHEMA, "track_id", "src_pos")
+
+
+def csv_stream(spark: SparkSession, source: str, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Parse arriving export lines, set bad ones aside and upsert the rows into ``root/bronze``.
+
+    Bad lines go to ``root/quarantine`` in one folder for each batch, so a
+    replayed batch replaces its own lines instead of adding them twice.
     """
-    stream = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(source_dir)
-        .select(F.col("_metadata.file_name").alias("file_name"), "value")
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scan = parse_csv_lines(split_file_lines(batch))
-        bad = scan.quarantine.withColumn("batch_id", F.lit(int(batch_id)))
-        write_parquet(bad, quarantine_path, mode="overwrite", partition_by=["batch_id"], dynamic=True)
-        rows = scan.rows.select(*RAW_COLUMNS)
-        merge_latest(rows, bronze_path, "track_id", "src_pos", buckets, checkpoint + "/staging", batch_id)
-
-    _run(stream, handle, checkpoint + "/stream")
-    return read_bucketed(spark, bronze_path, RAW_COLUMNS, RAW_SCHEMA)
-
-
-def store_state_stream(
-    spark: SparkSession,
-    source_dir: str,
-    state_path: str,
-    checkpoint: str,
-    glob: str | None = None,
-    max_files_per_trigger: int = 1,
-    buckets: int = DEFAULT_BUCKETS,
-) -> DataFrame:
+        scan = parse_csv_lines(batch.select("file_name", "line_no", "line"))
+        write_parquet(scan.quarantine, f"{root}/quarantine/batch={batch_id}")
+        append_batch(scan.rows.select(*RAW_COLUMNS), root + "/bronze", "track_id", "src_pos", batch_id)
+
+    _run(table_stream(spark, source, CSV_LINES_SCHEMA, files_per_batch), handle, root + "/checkpoint")
+    return read_latest(spark, root + "/bronze", RAW_SCHEMA, "track_id", "src_pos")
+
+
+def store_state_stream(spark: SparkSession, source: str, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the store's contents from its write log: per key the highest ``seq`` wins, deletes included.
 
     Deleted keys stay in the state table as tombstones (NULL value) so that an
     older write arriving later cannot bring them back; the returned view
     leaves them out.  Client clocks (``written_at``) play no part.
     """
-    reader = spark.readStream.schema(STORE_WRITES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    stream = reader.parquet(source_dir)
+    state_schema = T.StructType([STORE_WRITES_SCHEMA[c] for c in ("key", "value", "seq")])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(batch.select("key", "seq", "value"), state_path, "key", "seq", buckets, checkpoint + "/staging", batch_id)
+        append_batch(batch.select(*state_schema.names), root + "/state", "key", "seq", batch_id)
 
-    _run(stream, handle, checkpoint + "/stream")
-    return read_bucketed(spark, state_path, ["key", "value", "seq"], STORE_WRITES_SCHEMA).where(F.col("value").isNotNull())
+    _run(table_stream(spark, source, STORE_WRITES_SCHEMA, files_per_batch), handle, root + "/checkpoint")
+    return read_latest(spark, root + "/state", state_schema, "key", "seq").where(F.col("value").isNotNull())

@@ -6,20 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackscope.operators.layers import bronze_tracks, clean_tracks
-from trackscope.schema import SILVER_COLUMNS
-from trackscope.streaming.upsert import merge_latest, read_bucketed
+from trackscope.schema import SILVER_SCHEMA
+from trackscope.streaming.upsert import append_batch, read_latest
 
 
-def merge_silver_batch(
-    raw_batch: DataFrame, silver_path: str, staging: str, batch_id: int | str, buckets: int = 16, artist_sep: str = ", "
-) -> None:
+def merge_silver_batch(raw_batch: DataFrame, silver_path: str, batch_id: int, artist_sep: str = ", ") -> None:
     """Refine one batch of raw rows and upsert it into silver by id (highest ``src_pos`` wins).
 
-    Only the buckets holding the batch's ids are rewritten; other ids keep
-    their rows.
+    Only rows of the batch's ids are written.
     """
-    refined = clean_tracks(bronze_tracks(raw_batch), artist_sep=artist_sep)
-    merge_latest(refined, silver_path, "id", "src_pos", buckets, staging, batch_id)
+    append_batch(clean_tracks(bronze_tracks(raw_batch), artist_sep=artist_sep), silver_path, "id", "src_pos", batch_id)
 
 
 def src_pos_batches(raw: DataFrame, n_batches: int) -> list[tuple[int, int]]:
@@ -32,11 +28,8 @@ def src_pos_batches(raw: DataFrame, n_batches: int) -> list[tuple[int, int]]:
     return [(a, min(a + step, hi)) for a in range(lo, hi, step)]
 
 
-def incremental_silver(
-    spark: SparkSession, raw: DataFrame, silver_path: str, staging: str, n_batches: int = 4, buckets: int = 16
-) -> DataFrame:
+def incremental_silver(spark: SparkSession, raw: DataFrame, silver_path: str, n_batches: int = 4) -> DataFrame:
     """Apply ``raw`` to silver in ``n_batches`` src_pos ranges, in increasing order; returns silver."""
     for i, (lo, hi) in enumerate(src_pos_batches(raw, n_batches)):
-        batch = raw.where((F.col("src_pos") >= lo) & (F.col("src_pos") < hi))
-        merge_silver_batch(batch, silver_path, staging, f"{i}-{lo}-{hi}", buckets)
-    return read_bucketed(spark, silver_path, SILVER_COLUMNS)
+        merge_silver_batch(raw.where((F.col("src_pos") >= lo) & (F.col("src_pos") < hi)), silver_path, i)
+    return read_latest(spark, silver_path, SILVER_SCHEMA, "id", "src_pos")

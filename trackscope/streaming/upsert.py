@@ -1,72 +1,52 @@
-"""Keyed upserts into a hash-bucketed parquet table: the highest order value per key wins.
-
-The table is partitioned by ``bucket = pmod(xxhash64(key), buckets)``.  A
-batch touches only the buckets of its keys: those partitions are read back
-(partition pruning), merged with the batch by a grouped max, and replaced
-with dynamic partition overwrite; every other bucket is left as it is.
-
-The merge is idempotent and order-independent (a lower order value never
-replaces a higher one), so a micro-batch that Structured Streaming replays
-after a failure gives the same table.  Each batch's merged partitions are
-first written to a staging folder named by the batch id; a replay finds the
-finished staging copy and only repeats the swap, so a crash during the swap
-cannot lose rows.
+"""Keyed tables kept as appended batches: the highest order value per key wins when they are read.
+
+A table is a folder with two parts.  ``changes/batch=<n>`` holds the winning
+rows of batch ``n``; writing a batch leaves every earlier file as it is, and a
+batch that Structured Streaming replays after a failure replaces only its own
+folder.  ``snapshots/upto=<n>`` holds the resolved table after batch ``n``,
+written once in ``SNAPSHOT_EVERY`` batches, so that reading resolves one
+snapshot and the batches after it.  Earlier batches and snapshots stay until
+their owner removes them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trackscope.operators.layers import latest_per_key
-from trackscope.sources.paths import path_exists, remove_tree
+from trackscope.sources.paths import child_names, path_exists
 from trackscope.sources.sinks import write_parquet
 
-BUCKET_COL = "bucket"
+SNAPSHOT_EVERY = 32
 
 
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(int(buckets))).cast("int")
+def _finished(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers of the completely written parts ``<prefix>=<n>`` of a folder, in order."""
+    numbers = (int(n.removeprefix(prefix + "=")) for n in child_names(spark, folder) if n.startswith(prefix + "="))
+    return sorted(n for n in numbers if path_exists(spark, f"{folder}/{prefix}={n}/_SUCCESS"))
 
 
-def read_bucketed(spark: SparkSession, path: str, columns: list[str], schema=None) -> DataFrame:
-    """The current table without its bucket column (empty with ``schema`` before the first write)."""
-    if schema is not None and not path_exists(spark, path + "/_SUCCESS"):
-        return spark.createDataFrame([], schema).select(*[F.col(f"`{c}`") for c in columns])
-    return spark.read.parquet(path).select(*[F.col(f"`{c}`") for c in columns])
+def read_latest(spark: SparkSession, path: str, schema: T.StructType, key: str, order_col: str) -> DataFrame:
+    """The table at ``path``: per key the row with the highest ``order_col`` (no rows before the first batch)."""
+    snapshots = _finished(spark, path + "/snapshots", "upto")
+    start = snapshots[-1] if snapshots else -1
+    parts = [f"{path}/changes/batch={n}" for n in _finished(spark, path + "/changes", "batch") if n > start]
+    if snapshots:
+        parts.append(f"{path}/snapshots/upto={start}")
+    if not parts:
+        return spark.createDataFrame([], schema)
+    # Each part is a plain folder of rows: without a common base path no column is derived from its name.
+    rows = spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*parts)
+    return latest_per_key(rows, key, order_col, repeats=True)
 
 
-def merge_latest(
-    batch: DataFrame,
-    path: str,
-    key: str,
-    order_col: str,
-    buckets: int,
-    staging: str,
-    batch_id: int | str,
+def append_batch(
+    batch: DataFrame, path: str, key: str, order_col: str, batch_id: int, snapshot_every: int = SNAPSHOT_EVERY
 ) -> None:
-    """Merge ``batch`` into the table at ``path``: per key the row with the highest ``order_col`` wins."""
-    spark = batch.sparkSession
-    columns = batch.columns
-    stage = f"{staging.rstrip('/')}/batch={batch_id}"
-    made_here = False
-    if not path_exists(spark, stage + "/_SUCCESS"):
-        incoming = latest_per_key(batch, key, order_col, repeats=True).withColumn(BUCKET_COL, bucket_of(key, buckets))
-        touched = [r[0] for r in incoming.select(BUCKET_COL).distinct().collect()]
-        if not touched:
-            return
-        if path_exists(spark, path + "/_SUCCESS"):
-            current = spark.read.parquet(path).where(F.col(BUCKET_COL).isin(touched)).select(*columns, BUCKET_COL)
-            both = current.unionByName(incoming)
-            merged = latest_per_key(both.drop(BUCKET_COL), key, order_col, repeats=True).withColumn(BUCKET_COL, bucket_of(key, buckets))
-        else:
-            merged = incoming
-        write_parquet(merged, stage, partition_by=[BUCKET_COL])
-        made_here = True
-    staged = spark.read.parquet(stage)
-    if path_exists(spark, path + "/_SUCCESS"):
-        write_parquet(staged.select(*columns, BUCKET_COL), path, partition_by=[BUCKET_COL], dynamic=True)
-    else:
-        write_parquet(staged.select(*columns, BUCKET_COL), path, partition_by=[BUCKET_COL])
-    if made_here:
-        remove_tree(spark, stage)
+    """Add the winning rows of ``batch`` to the table at ``path`` as batch ``batch_id``."""
+    write_parquet(latest_per_key(batch, key, order_col, repeats=True), f"{path}/changes/batch={batch_id}")
+    if (batch_id + 1) % snapshot_every == 0 and not path_exists(batch.sparkSession, f"{path}/snapshots/upto={batch_id}/_SUCCESS"):
+        resolved = read_latest(batch.sparkSession, path, batch.schema, key, order_col)
+        write_parquet(resolved, f"{path}/snapshots/upto={batch_id}")
