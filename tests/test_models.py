@@ -32,13 +32,12 @@ def _brute_knn(pts, ids, k):
     return out
 
 
-@pytest.mark.parametrize("mode", ["broadcast", "blocks"])
-def test_knn_matches_brute_force(spark, mode):
+@pytest.mark.parametrize("block_rows", [16_384, 64])
+def test_knn_matches_brute_force(spark, block_rows):
     df, pts = _points(spark)
     ids = [f"t{i:04d}" for i in range(len(pts))]
-    kwargs = {"max_broadcast_queries": 0, "block_rows": 64} if mode == "blocks" else {}
     got = {}
-    for r in knn(df, df, COLS, k=4, **kwargs).collect():
+    for r in knn(df, df, COLS, k=4, block_rows=block_rows).collect():
         got.setdefault(r["query_id"], []).append((r["rank"], r["distance"], r["neighbor_id"]))
     expected = _brute_knn(pts, ids, 4)
     assert got.keys() == expected.keys()

@@ -93,26 +93,27 @@ def _nearest(cols: Sequence[str], centers) -> "F.Column":
     return expr
 
 
-def refine_centers(points: DataFrame, cols: Sequence[str], centers, max_rounds: int = 100, weight_col: str | None = None):
-    """Lloyd rounds from ``centers`` until the assignment no longer changes the centres.
+def refine_centers(points: DataFrame, cols: Sequence[str], centers, max_rounds: int = 1000):
+    """Lloyd rounds from ``centers`` until no row changes its label; raises when ``max_rounds`` do not suffice.
 
     Each round is one grouped aggregate over the (cached) points; only the k
     centres travel to the driver.  At the fixed point every point is nearest
     the mean of its own cluster.  A cluster that empties keeps its centre.
     """
     centers = [list(map(float, c)) for c in centers]
-    w = F.col(weight_col).cast("double") if weight_col else F.lit(1.0)
+    before = None
     for _ in range(max_rounds):
-        agg = points.groupBy(_nearest(cols, centers).alias("__c")).agg(
-            F.sum(w).alias("__w"), *[F.sum(F.col(f"`{c}`") * w).alias(f"__s{i}") for i, c in enumerate(cols)]
-        )
-        new = [list(c) for c in centers]
-        for r in agg.collect():
-            new[int(r["__c"])] = [float(r[f"__s{i}"]) / float(r["__w"]) for i in range(len(cols))]
-        if new == centers:
-            break
-        centers = new
-    return centers
+        label = _nearest(cols, centers)
+        moved = F.lit(1) if before is None else F.when(label != _nearest(cols, before), 1).otherwise(0)
+        sums = points.groupBy(label.alias("__c")).agg(
+            F.sum(moved).alias("__moved"), *[F.avg(f"`{c}`").alias(f"__m{i}") for i, c in enumerate(cols)]
+        ).collect()
+        if not any(r["__moved"] for r in sums):
+            return centers
+        before, centers = centers, [list(c) for c in centers]
+        for r in sums:
+            centers[int(r["__c"])] = [float(r[f"__m{i}"]) for i in range(len(cols))]
+    raise RuntimeError(f"clusters still changing after {max_rounds} rounds")
 
 
 def fit_kmeans(

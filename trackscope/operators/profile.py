@@ -9,14 +9,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trackscope.functions.columns import nan_to_null
-from trackscope.operators.joins import join_small
 from trackscope.operators.layers import BRONZE_SQL, complete_cases
 from trackscope.schema import FEATURES
+from trackscope.sources.materialize import materialize
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -73,96 +73,43 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], accuracy: int = 1_000_000) -> dict:
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> dict:
     """Exact quantiles with linear interpolation at position (n - 1) p, for every column and p.
 
-    Three passes, none holding a whole column: the counts; approximate
-    quantiles (rank error at most n / accuracy) that bracket the two order
-    statistics each quantile needs; and, per column, the counts of values
-    below each bracket and of each distinct value inside it.  Only the values
-    inside the brackets reach the driver.  Returns ``{(col, p): value}``.
+    Equal values are counted before they are shuffled; the counted values are
+    then stored in order over range partitions, and the totals of each
+    partition tell in which of them a wanted rank lies.  No task holds a whole
+    column, and only totals and the wanted values reach the driver.  Returns
+    ``{(col, p): value}``.
     """
-    cols, probs = list(cols), list(probs)
-    vals = [nan_to_null(F.col(f"`{c}`").cast("double")) for c in cols]
-    counts = df.agg(*[F.count(v).alias(f"n{i}") for i, v in enumerate(vals)]).first()
-    n = {c: int(counts[f"n{i}"]) for i, c in enumerate(cols)}
-    # Bracket each target by ranks: the approximation's rank error, plus a few
-    # ranks for the difference between its rank convention and (n - 1) p.
-    edges = {}
-    for c in cols:
-        margin = 2.0 / accuracy + (3.0 / n[c] if n[c] else 0.0)
-        edges[c] = sorted({min(1.0, max(0.0, p + d)) for p in probs for d in (-margin, margin)})
-    approx_row = df.agg(
-        *[F.percentile_approx(v, edges[c], accuracy).alias(f"a{i}") for i, (c, v) in enumerate(zip(cols, vals))]
-    ).first()
-    brackets = {}
-    for i, c in enumerate(cols):
-        if n[c] == 0:
-            continue
-        a = dict(zip(edges[c], approx_row[f"a{i}"]))
-        margin = 2.0 / accuracy + 3.0 / n[c]
-        for p in probs:
-            brackets[(c, p)] = (a[min(1.0, max(0.0, p - margin))], a[min(1.0, max(0.0, p + margin))])
-    if not brackets:
+    entries = [F.struct(F.lit(i).alias("c"), nan_to_null(F.col(f"`{c}`").cast("double")).alias("v")) for i, c in enumerate(cols)]
+    values = df.select(F.inline(F.array(*entries))).where(F.col("v").isNotNull()).groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
+    ordered = materialize(values.repartitionByRange("c", "v").withColumn("part", F.spark_partition_id()), "counted_values")
+    totals = ordered.groupBy("c", "part").agg(F.sum("n").alias("n")).orderBy("c", "part").collect()
+    size, spans = dict.fromkeys(range(len(cols)), 0), []
+    for r in totals:
+        spans.append((r["c"], r["part"], size[r["c"]], size[r["c"]] + r["n"]))
+        size[r["c"]] += r["n"]
+    place = {(i, p): (size[i] - 1) * p for i in size for p in probs if size[i]}
+    ranks = sorted({(i, min(int(at) + step, size[i] - 1)) for (i, _), at in place.items() for step in (0, 1)})
+    wanted = [(i, part, rank - lo, rank) for i, rank in ranks for c, part, lo, hi in spans if c == i and lo <= rank < hi]
+    if not wanted:
         return {(c, p): None for c in cols for p in probs}
-    entries = []
-    for (c, p), (lo, hi) in brackets.items():
-        i = cols.index(c)
-        entries.append(F.struct(F.lit(c).alias("c"), F.lit(p).alias("p"), F.lit(float(lo)).alias("lo"), F.lit(float(hi)).alias("hi"), vals[i].alias("v")))
-    tagged = df.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where(F.col("v").isNotNull())
-    below = tagged.where(F.col("v") < F.col("lo")).groupBy("c", "p").agg(F.count(F.lit(1)).alias("below")).collect()
-    inside = (
-        tagged.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        .groupBy("c", "p", "v")
-        .agg(F.count(F.lit(1)).alias("k"))
-        .collect()
+    targets = F.broadcast(df.sparkSession.createDataFrame(wanted, "c int, part int, offset bigint, rank bigint"))
+    running = ordered.join(targets.select("c", "part").distinct(), ["c", "part"], "left_semi").withColumn(
+        "upto", F.sum("n").over(Window.partitionBy("c", "part").orderBy("v"))
     )
-    below_of = {(r["c"], r["p"]): int(r["below"]) for r in below}
-    values_of: dict = {}
-    for r in inside:
-        values_of.setdefault((r["c"], r["p"]), []).append((float(r["v"]), int(r["k"])))
-    out, missed = {}, []
-    for (c, p) in brackets:
-        pos = (n[c] - 1) * p
-        lo_rank = int(pos // 1)
-        frac = pos - lo_rank
-        seen = below_of.get((c, p), 0)
-        ordered = sorted(values_of.get((c, p), []))
-
-        def at(rank: int):
-            total = seen
-            if rank < total:
-                return None
-            for v, k in ordered:
-                total += k
-                if rank < total:
-                    return v
-            return None
-
-        v_lo = at(lo_rank)
-        v_hi = at(min(lo_rank + 1, n[c] - 1))
-        if v_lo is None or v_hi is None:
-            missed.append((c, p))
-        else:
-            out[(c, p)] = v_lo + (v_hi - v_lo) * frac
-    if missed:
-        # A rank outside its bracket (not expected within the approximation's
-        # guarantee): compute those quantiles with the exact aggregate instead.
-        row = df.agg(*[F.percentile(vals[cols.index(c)], p).alias(f"x{j}") for j, (c, p) in enumerate(missed)]).first()
-        for j, key in enumerate(missed):
-            out[key] = row[f"x{j}"]
-    for c in cols:
+    hits = running.join(targets, ["c", "part"]).where((F.col("offset") < F.col("upto")) & (F.col("offset") >= F.col("upto") - F.col("n")))
+    found = {(r["c"], r["rank"]): r["v"] for r in hits.select("c", "rank", "v").collect()}
+    out = {}
+    for i, c in enumerate(cols):
         for p in probs:
-            out.setdefault((c, p), None)
+            at = place.get((i, p))
+            low, high = (None, None) if at is None else (found[i, int(at)], found[i, min(int(at) + 1, size[i] - 1)])
+            out[c, p] = None if at is None else low + (high - low) * (at - int(at))
     return out
 
 
-# Columns with at most this many values get their exact quartiles from Spark's
-# ``percentile``, which keeps a column's distinct values in one task; larger
-# columns use :func:`exact_quantiles`, whose memory does not grow with the table.
-IN_TASK_QUANTILE_LIMIT = 2_000_000
-
-
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None, approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Per numeric column: count, mean, sample std, min, quartiles, max, all as doubles.
 
@@ -190,19 +137,7 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None, approx: b
             for j, p in enumerate(probs):
                 quart[(c, p)] = None if q is None else float(q[j])
     else:
-        small = [c for i, c in enumerate(cols) if row[f"c{i}"] <= IN_TASK_QUANTILE_LIMIT]
-        large = [c for c in cols if c not in small]
-        if small:
-            qrow = df.agg(*[F.percentile(vals[c], probs).alias(f"q{i}") for i, c in enumerate(small)]).first()
-            for i, c in enumerate(small):
-                q = qrow[f"q{i}"]
-                for j, p in enumerate(probs):
-                    quart[(c, p)] = None if q is None else float(q[j])
-        if large:
-            from trackscope.sources.materialize import materialize
-
-            table = materialize(df.select(*[vals[c].alias(c) for c in large]), "describe_input")
-            quart.update(exact_quantiles(table, large, probs))
+        quart = exact_quantiles(df, cols, probs)
     out = []
     for i, c in enumerate(cols):
         def num(x):
@@ -356,7 +291,7 @@ def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
         (F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("lo_fence"),
         (F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("hi_fence"),
     )
-    joined = join_small(vals, fences, "g")
+    joined = vals.join(fences, "g")
     # The low whisker is the smallest value at or above the low fence, so the
     # values below it are exactly those below the fence (and likewise above).
     both = joined.groupBy("g").agg(
