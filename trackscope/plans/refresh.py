@@ -24,9 +24,9 @@ from trackscope.plans.similarity import track_recommendations_from
 from trackscope.schema import FEATURES, GOLD_PREFIX
 from trackscope.session import job_root
 from trackscope.sources import store
-from trackscope.sources.paths import path_exists
+from trackscope.sources.paths import modified_at, path_exists
 from trackscope.sources.sinks import write_csv, write_parquet
-from trackscope.sources.tables import read_track_rows
+from trackscope.sources.tables import read_track_rows, table_path
 
 log = logging.getLogger(__name__)
 
@@ -137,9 +137,11 @@ def _manifest(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
 def built_gold(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Gold built from the stored silver of ``folder`` (rebuilt first when absent or empty).
 
-    Silver and gold lie in a folder of their own for each input folder.
+    Silver and gold lie in a folder of their own for each state of the raw rows.
     """
-    root = job_root(spark, "gold_rebuild") + "/" + hashlib.sha256(folder.encode()).hexdigest()[:16]
+    source = table_path(folder, "track_rows")
+    state = f"{source} {modified_at(spark, source)}"
+    root = job_root(spark, "gold_rebuild") + "/" + hashlib.sha256(state.encode()).hexdigest()[:16]
     silver = _stored_silver(spark, folder, root).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return write_gold(spark, gold_products(silver), root)

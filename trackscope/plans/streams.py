@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trackscope.session import job_root
 from trackscope.sources.materialize import unique_folder
-from trackscope.sources.paths import file_version
+from trackscope.sources.paths import is_folder, modified_at
 from trackscope.sources.tables import read_track_rows, table_path
 from trackscope.streaming import jobs
 from trackscope.streaming.merge import incremental_silver
@@ -20,7 +20,7 @@ from trackscope.streaming.merge import incremental_silver
 
 def _stream_root(spark: SparkSession, job: str, source: str) -> str:
     """The folder of one stream: a folder source keeps its own as files arrive; a replaced single file gets a new one."""
-    name = f"{source} {file_version(spark, source)}"
+    name = source if is_folder(spark, source) else f"{source} {modified_at(spark, source)}"
     return job_root(spark, job) + "/" + hashlib.sha256(name.encode()).hexdigest()[:16]
 
 
