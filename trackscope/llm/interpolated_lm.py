@@ -3,7 +3,9 @@
 The probability of a word is a mixture of its relative frequency after the
 word before it, its relative frequency anywhere, and a uniform share; the
 mixture's weights depend on how often the context was seen and are learned by
-expectation-maximisation on documents that the counts leave out.
+expectation-maximisation on a share of the training documents, with counts from
+which that share is deleted.  Scores then use the counts of all training
+documents.  Documents held out from training change neither counts nor weights.
 
 Counting moves no row per word.  Documents are dealt to chunks; each task
 sends, for every chunk and hash range, the sorted hashes of the n-grams it saw
@@ -17,6 +19,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +34,14 @@ from trackscope.sources.materialize import materialize
 #: Text bytes of a chunk, about; one task holds one chunk at a time.
 CHUNK_BYTES = 12 << 20
 
+#: One in so many training documents is deleted from the counts to learn the weights.
+DELETED_SHARE = 10
+
 #: Weights of bigram, unigram and uniform probability before learning, and the rounds of learning.
 START_WEIGHTS = (0.4, 0.4, 0.2)
 ROUNDS = 50
 
-#: Held-out probabilities are grouped by steps of this size in their base-2 logarithm.
+#: Probabilities of deleted tokens are grouped by steps of this size in their base-2 logarithm.
 LOG_STEP = 0.125
 
 _START, _END = np.uint64(0x5EED0001 << 1), np.uint64(0x5EED0002 << 1)
@@ -74,7 +80,22 @@ def _part_edges(keys: np.ndarray, parts: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, np.array(edges, np.uint64)), [len(keys)]]).astype(np.int64)
 
 
-def count_requests(chunked: DataFrame, parts: int) -> DataFrame:
+@dataclass(frozen=True)
+class Chunks:
+    """How many chunks hold the counted, the deleted and the held-out documents; they are numbered in this order."""
+
+    counted: int
+    deleted: int
+    held_out: int
+
+    def total(self) -> int:
+        return self.counted + self.deleted + self.held_out
+
+    def first_held_out(self) -> int:
+        return self.counted + self.deleted
+
+
+def count_requests(chunked: DataFrame, chunks: Chunks, parts: int) -> DataFrame:
     """For each task, chunk and hash range: the n-grams seen there and their training counts."""
 
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,11 +104,11 @@ def count_requests(chunked: DataFrame, parts: int) -> DataFrame:
             if batch is not None:
                 held.append(batch)
             if held and (batch is None or sum(x.nbytes for x in held) > CHUNK_BYTES):
-                yield from _requests(pa.Table.from_batches(held).combine_chunks(), parts)
+                yield from _requests(pa.Table.from_batches(held).combine_chunks(), chunks, parts)
                 held = []
 
     schema = "part int, chunk int, keys binary, counts binary"
-    return chunked.select("chunk", "held_out", "text").mapInArrow(request, schema)
+    return chunked.select("chunk", "text").mapInArrow(request, schema)
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -95,16 +116,15 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def _requests(table: pa.Table, parts: int) -> Iterator[pa.RecordBatch]:
-    chunks = table.column("chunk").to_numpy()
-    held_out = table.column("held_out").to_numpy()
+def _requests(table: pa.Table, chunks: Chunks, parts: int) -> Iterator[pa.RecordBatch]:
+    places = table.column("chunk").to_numpy()
     rows: list[tuple] = []
-    for chunk in np.unique(chunks):
-        own = np.flatnonzero(chunks == chunk)
+    for chunk in np.unique(places):
+        own = np.flatnonzero(places == chunk)
         tokens, contexts, pairs, first = ngram_keys(table.column("text").take(pa.array(own)))
         keys = np.concatenate([tokens, pairs, contexts[first[:-1]]])  # last: one start for each text
         keys, counts = np.unique(keys, return_counts=True)
-        if held_out[own[0]]:  # a chunk holds training or held-out documents, not both
+        if chunk >= chunks.first_held_out():
             counts[:] = 0
         edges = _part_edges(keys, parts)
         for part in np.flatnonzero(np.diff(edges)):
@@ -116,43 +136,50 @@ def _requests(table: pa.Table, parts: int) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows[k : k + 10_000]), types)], names)
 
 
-def count_answers(requests: DataFrame, parts: int) -> DataFrame:
-    """Corpus totals for each chunk and hash range, in the order of the chunk's own n-grams.
+def count_answers(requests: DataFrame, chunks: Chunks, parts: int) -> DataFrame:
+    """Training totals for each chunk and hash range, in the order of the chunk's own n-grams.
 
-    A row of chunk -1 per hash range has its number of training tokens and of
-    different ones instead.
+    Chunks of deleted documents also get ``rest``, the totals without all
+    deleted documents.  A row of chunk -1 per hash range has its number of
+    training tokens, of those not deleted, and of different ones instead.
     """
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_runs(batches, "part"):
             for lo, hi in zip(starts[:-1], starts[1:]):
-                yield _answers(table.slice(lo, hi - lo))
+                yield _answers(table.slice(lo, hi - lo), chunks)
 
-    schema = "part int, chunk int, totals binary, tokens long, different long"
+    schema = "part int, chunk int, totals binary, rest binary, tokens long, rest_tokens long, different long"
     return requests.repartitionById(parts, "part").sortWithinPartitions("part").mapInArrow(answer, schema)
 
 
-def _answers(table: pa.Table) -> pa.RecordBatch:
-    chunks = table.column("chunk").to_numpy()
+def _answers(table: pa.Table, chunks: Chunks) -> pa.RecordBatch:
+    places = table.column("chunk").to_numpy()
     blobs = [np.cumsum(unpack(x.as_py(), np.uint64), dtype=np.uint64) for x in table.column("keys")]
+    lengths = [len(x) for x in blobs]
     counts = np.concatenate([unpack(x.as_py(), np.uint32) for x in table.column("counts")])
-    keys, place = np.unique(np.concatenate(blobs), return_inverse=True)
-    totals = np.bincount(place, weights=counts, minlength=len(keys)).astype(np.int64)
+    keys, at = np.unique(np.concatenate(blobs), return_inverse=True)
+    totals = np.bincount(at, weights=counts, minlength=len(keys)).astype(np.int64)
+    stays = np.repeat(places < chunks.counted, lengths)
+    rest = np.bincount(at, weights=counts * stays, minlength=len(keys)).astype(np.int64)
     tokens = ((keys & _BIGRAM) == 0) & (keys != _START) & (totals > 0)
-    ends = np.cumsum([len(x) for x in blobs])
     own = defaultdict(list)
-    for chunk, end, blob in zip(chunks, ends, blobs):
-        own[int(chunk)].append(place[end - len(blob) : end])
+    for chunk, end, length in zip(places, np.cumsum(lengths), lengths):
+        own[int(chunk)].append(at[end - length : end])
     part = table.column("part")[0].as_py()
-    rows = [(part, chunk, pack(totals[np.unique(np.concatenate(x))]), 0, 0) for chunk, x in own.items()]
-    rows.append((part, -1, None, int(totals[tokens].sum()), int(tokens.sum())))
-    types = [pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.int64()]
-    names = ["part", "chunk", "totals", "tokens", "different"]
+    rows = []
+    for chunk, found in own.items():
+        found = np.unique(np.concatenate(found))
+        deleted = chunks.counted <= chunk < chunks.first_held_out()
+        rows.append((part, chunk, pack(totals[found]), pack(rest[found]) if deleted else None, 0, 0, 0))
+    rows.append((part, -1, None, None, int(totals[tokens].sum()), int(rest[tokens].sum()), int(tokens.sum())))
+    types = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+    names = ["part", "chunk", "totals", "rest", "tokens", "rest_tokens", "different"]
     return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
 
 
 class Counted:
-    """A chunk's texts with the corpus counts of their tokens."""
+    """A chunk's texts with the training counts of their tokens."""
 
     def __init__(self, texts: pa.Array, totals: list[bytes]) -> None:
         tokens, contexts, pairs, self.first = ngram_keys(texts)
@@ -195,8 +222,11 @@ def _by_chunk(chunked: DataFrame, answers: DataFrame, chunks: int, work, schema:
     )
 
 
-def held_out_histogram(chunked: DataFrame, answers: DataFrame, chunks: int, tokens: int) -> DataFrame:
-    """How often held-out tokens have which context class, bigram and unigram probability, in steps."""
+def deleted_histogram(chunked: DataFrame, answers: DataFrame, chunks: Chunks, tokens: int) -> DataFrame:
+    """How often deleted tokens have which context class, bigram and unigram probability, in steps.
+
+    ``tokens`` is the number of training tokens without the deleted ones.
+    """
 
     def steps(p: np.ndarray) -> np.ndarray:
         return np.where(p > 0, np.round(np.log2(np.maximum(p, 1e-300)) / LOG_STEP), 1).astype(np.int64)
@@ -207,7 +237,9 @@ def held_out_histogram(chunked: DataFrame, answers: DataFrame, chunks: int, toke
         return pa.RecordBatch.from_arrays([pa.array(x) for x in (*seen.astype(np.int64), n)], names)
 
     names = ["bucket", "bigram", "unigram", "n"]
-    found = _by_chunk(chunked.where("held_out"), answers, 2 * chunks, tally, ", ".join(f"{x} long" for x in names))
+    deleted = F.col("chunk").between(chunks.counted, chunks.first_held_out() - 1)
+    rest = answers.where(deleted).withColumn("totals", F.col("rest"))
+    found = _by_chunk(chunked.where(deleted), rest, chunks.total(), tally, ", ".join(f"{x} long" for x in names))
     return found.groupBy(*names[:3]).agg(F.sum("n").alias("n"))
 
 
@@ -215,7 +247,7 @@ def learn_weights(histogram: np.ndarray, different: int) -> np.ndarray:
     """Mixture weights for each context class, by expectation-maximisation.
 
     ``histogram`` has rows (class, bigram step, unigram step, tokens).  Classes
-    without held-out tokens take the weights of the nearest class below.
+    without deleted tokens take the weights of the nearest class below.
     """
     weights = np.tile(START_WEIGHTS, (65, 1))
     weights[0] = (0, 2 / 3, 1 / 3)  # an unseen context has no bigram distribution
@@ -252,14 +284,18 @@ def score_documents(
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("text"),
     )
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    chunks = max(1, math.ceil(size / CHUNK_BYTES))
-    place = F.pmod(F.xxhash64("id"), F.lit(chunks)).cast("int")
-    chunked = texts.withColumn("chunk", 2 * place + F.col("held_out").cast("int"))
-    answers = materialize(count_answers(count_requests(chunked, chunks), chunks), "ngram-counts")
-    tokens, different = answers.where("chunk = -1").agg(F.sum("tokens"), F.sum("different")).first()
-    tokens, different = tokens or 0, different or 0
-    histogram = held_out_histogram(chunked, answers.where("chunk % 2 = 1"), chunks, max(tokens, 1)).collect()
+    deleted = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(DELETED_SHARE)) == 0
+    texts = texts.withColumn("role", F.when(F.col("held_out"), 2).when(deleted, 1).otherwise(0))
+    sizes = dict(texts.groupBy("role").agg(F.sum(F.octet_length("text"))).collect())  # three rows at most
+    chunks = Chunks(*[max(1, math.ceil(sizes.get(role, 0) / CHUNK_BYTES)) for role in range(3)])
+    numbers = [(0, chunks.counted), (chunks.counted, chunks.deleted), (chunks.first_held_out(), chunks.held_out)]
+    places = F.array(*[F.lit(first) + F.pmod(F.xxhash64("id"), F.lit(n)).cast("int") for first, n in numbers])
+    chunked = texts.withColumn("chunk", places[F.col("role")]).drop("role")
+    parts = chunks.total()
+    answers = materialize(count_answers(count_requests(chunked, chunks, parts), chunks, parts), "ngram-counts")
+    sums = answers.where("chunk = -1").agg(F.sum("tokens"), F.sum("rest_tokens"), F.sum("different")).first()
+    tokens, rest_tokens, different = (x or 0 for x in sums)
+    histogram = deleted_histogram(chunked, answers, chunks, max(rest_tokens, 1)).collect()
     weights = learn_weights(np.array(histogram, dtype=np.int64).reshape(-1, 4), different)
 
     def score(ids, held_out, counted: Counted) -> pa.RecordBatch:
@@ -281,7 +317,7 @@ def score_documents(
     names = ["id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     kinds = ["boolean", "long", "long", "long", "double", "double"]
     schema = f"id {docs.schema[id_col].dataType.simpleString()}, " + ", ".join(map(" ".join, zip(names[1:], kinds)))
-    return _by_chunk(chunked, answers, 2 * chunks, score, schema).withColumnRenamed("id", id_col)
+    return _by_chunk(chunked, answers, parts, score, schema).withColumnRenamed("id", id_col)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
