@@ -165,6 +165,32 @@ def test_licence_statements(docs):
     assert all(rows[i].n_paragraphs == (t or "").count("\n") + 1 for i, t in enumerate(TEXTS))
 
 
+# Licence lines as projects word them, made up for this test; none is among the notices that train the classifier.
+WORDINGS = {
+    "Licensed under the MIT License": "MIT",
+    "This project is licensed under the MIT License - see the LICENSE.md file for details": "MIT",
+    "# SPDX-License-Identifier: MIT": "MIT",
+    "## License\n\nMIT": "MIT",
+    "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.": "BSD",
+    "The library is available under the “Apache 2.0” licence": "Apache",
+    "Distributed under the terms of the GNU\n * Lesser General Public License": "LGPL",
+    "You should have received a copy of the GNU Affero General Public License": "AGPL",
+    "GPLv3": "GPL",
+    "https://creativecommons.org/licenses/by-nc-sa/4.0/": "CC BY-NC-SA",
+    "Text is available under the Creative Commons Attribution-ShareAlike License 4.0": "CC BY-SA",
+    "He studied under the MIT professor who flew an Apache helicopter": None,
+    "Stallman wrote the GNU General Public License in 1989": None,
+    "Die Lizenz kam mit": None,
+}
+
+
+def test_licence_statements_in_other_wordings(docs):
+    texts = docs.sparkSession.createDataFrame(list(enumerate(WORDINGS)), "doc_id long, text string")
+    found = {r.doc_id: r.statements for r in licences.find_licences(texts, licences.train(docs)).collect()}
+    confirmed = [{s.family for s in found[i] if s.confirmed} for i in range(len(WORDINGS))]
+    assert confirmed == [{x} if x else set() for x in WORDINGS.values()]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert line_dedup.drop_shared_lines(none).count() == 0

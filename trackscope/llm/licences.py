@@ -1,9 +1,10 @@
 """Finding licence statements: a paragraph classifier trained on known notices.
 
-Sparse logistic regression over word bigrams and trigrams tells the licence
-families and ordinary text apart.  A prediction counts from a probability that
-held-out ordinary paragraphs do not reach, and is confirmed by comparing the
-paragraph with the family's notices.
+Sparse logistic regression over word bigrams and trigrams, without punctuation,
+tells the licence families and ordinary text apart.  A prediction counts from a
+probability that held-out ordinary paragraphs do not reach, and is confirmed by
+comparing the paragraph with the family's notices.  A paragraph that puts
+something under a licence by its name is a confirmed statement in any wording.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackscope.llm.licence_names import named_licences
 from trackscope.llm.words import binary_buffers, combine, hash_words
 
 #: Notices by licence family: how projects state their licence, and the licences' opening words.
@@ -69,8 +71,39 @@ NOTICES = {
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to"
         " this work. CC0 1.0 Universal",
     ],
+    "AGPL": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero"
+        " General Public License as published by the Free Software Foundation",
+    ],
+    "CC BY-ND": ["This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
+    "CC BY-NC-SA": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "CC BY-NC-ND": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International"
+        " License.",
+    ],
 }
 
+#: The families' short names, and the notices that are made with them.
+SHORT_NAMES = {
+    "MIT": "MIT",
+    "Apache": "Apache-2.0",
+    "BSD": "BSD-3-Clause",
+    "GPL": "GPL-3.0",
+    "LGPL": "LGPL-2.1",
+    "MPL": "MPL-2.0",
+    "CC BY": "CC-BY-4.0",
+    "CC BY-SA": "CC-BY-SA-4.0",
+    "CC BY-NC": "CC-BY-NC-4.0",
+    "Public domain": "CC0-1.0",
+    "AGPL": "AGPL-3.0",
+    "CC BY-ND": "CC-BY-ND-4.0",
+    "CC BY-NC-SA": "CC-BY-NC-SA-4.0",
+    "CC BY-NC-ND": "CC-BY-NC-ND-4.0",
+}
+SHORT_NOTICES = ["SPDX-License-Identifier: {}", "License: {}", "Licensed under the {} License"]
+
 #: The classifier sees the paragraphs of this many documents, those of smallest hashed id, as ordinary text.
 SAMPLE_DOCUMENTS = 300
 
@@ -81,9 +114,29 @@ VARIANTS = 60
 MIN_OVERLAP = 0.6
 
 
+_BLANKED = np.arange(256, dtype=np.uint8)
+_BLANKED[[x for x in range(0x21, 0x7F) if not chr(x).isalnum()]] = 0x20
+
+
+def _without_punctuation(data: np.ndarray) -> np.ndarray:
+    """UTF-8 text with blanks for punctuation: ASCII's, U+0080 to U+00BF, and typographic quotes and dashes."""
+    out = _BLANKED[data]
+    for lead in (b"\xc2", b"\xe2\x80"):
+        at = np.flatnonzero(data[: max(0, len(data) - len(lead))] == lead[0])
+        at = at[data[at + len(lead) - 1] == lead[-1]]
+        for k in range(len(lead) + 1):
+            out[at + k] = 0x20
+    return out
+
+
+def _notices() -> list[list[str]]:
+    """All notices of each family."""
+    return [[*own, *(x.format(SHORT_NAMES[family]) for x in SHORT_NOTICES)] for family, own in NOTICES.items()]
+
+
 def _ngrams(text: str) -> np.ndarray:
     """Distinct hashes of the word bigrams and trigrams of one paragraph."""
-    data = np.frombuffer(text.encode(), np.uint8)
+    data = _without_punctuation(np.frombuffer(text.encode(), np.uint8))
     words = hash_words(data, np.array([0, len(data)]))[0]
     return np.unique(np.concatenate([combine(words, 2), combine(words, 3)]))
 
@@ -123,13 +176,15 @@ def _training_rows(ordinary: list[str]) -> list[tuple[int, str]]:
     draw = random.Random(20)
     unknown = len(NOTICES)
     rows = [(unknown, x) for x in ordinary]
-    for label, notices in enumerate(NOTICES.values()):
+    for label, notices in enumerate(_notices()):
         for words in (x.split() for x in notices):
             for _ in range(VARIANTS):
-                size = draw.randint(max(3, len(words) * 3 // 4), len(words))
+                size = draw.randint(min(len(words), max(3, len(words) * 3 // 4)), len(words))
                 start = draw.randint(0, len(words) - size)
                 around = draw.choice(ordinary or [""]).split()[: draw.choice([0, 0, 5, 20])]
                 rows.append((label, " ".join([*around, *words[start : start + size]])))
+                if len(words) < 4:
+                    continue  # two of its words are most of the notice
                 start = draw.randint(0, len(words) - 2)
                 around = draw.choice(ordinary or [""]).split()[:30]
                 rows.append((unknown, " ".join([*around, *words[start : start + 2], *around[:5]])))
@@ -139,7 +194,7 @@ def _training_rows(ordinary: list[str]) -> list[tuple[int, str]]:
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LicenceModel:
     """Fit the classifier on the notices and on the paragraphs of ``SAMPLE_DOCUMENTS`` documents."""
-    notices = [[_ngrams(x) for x in texts] for texts in NOTICES.values()]
+    notices = [[_ngrams(x) for x in texts] for texts in _notices()]
     known = np.unique(np.concatenate([x for own in notices for x in own]))
     ids = docs.select(id_col).orderBy(F.xxhash64(id_col)).limit(SAMPLE_DOCUMENTS)
     sample = docs.join(F.broadcast(ids.distinct()), id_col, "left_semi").select(text_col).limit(SAMPLE_DOCUMENTS)
@@ -167,8 +222,9 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Li
 def _scan(model: LicenceModel, texts: pa.Array) -> Iterator[tuple[int, list[dict]]]:
     """Number of paragraphs of each text and its licence statements."""
     data, bounds = binary_buffers(texts)
-    words, first_word, starts = hash_words(data, bounds)
-    breaks = np.flatnonzero(data[bounds[0] : bounds[-1]] == 0x0A) + bounds[0]
+    data, bounds = data[bounds[0] : bounds[-1]], bounds - bounds[0]
+    words, first_word, starts = hash_words(_without_punctuation(data), bounds)
+    breaks = np.flatnonzero(data == 0x0A)
     # Paragraphs end at line breaks and at the ends of texts; they are numbered through the batch.
     first = np.searchsorted(breaks, bounds) + np.arange(len(bounds))
     paragraph = np.searchsorted(breaks, starts) + np.repeat(np.arange(len(texts)), np.diff(first_word))
@@ -180,20 +236,23 @@ def _scan(model: LicenceModel, texts: pa.Array) -> Iterator[tuple[int, list[dict
         at = np.flatnonzero(likely[grams & np.uint64(0xFFFF)])
         at = at[(model.places(grams[at]) >= 0) & (paragraph[at] == paragraph[at + width - 1])]
         hits.update(np.unique(paragraph[at]).tolist())
+    named: dict[int, str] = {}
+    for word, family in named_licences(data, bounds, words, first_word, starts):
+        named.setdefault(int(paragraph[word]), family)
     found: dict[int, dict] = {}
-    for number in hits:
+    for number in hits | named.keys():
         own = words[np.searchsorted(paragraph, number) : np.searchsorted(paragraph, number, "right")]
         ngrams = np.unique(np.concatenate([combine(own, 2), combine(own, 3)]))
         places = model.places(ngrams)
         shares = model.probabilities(places[places >= 0])
-        family = int(np.argmax(shares[:-1]))
-        if shares[family] >= model.threshold:
+        family = model.families.index(named[number]) if number in named else int(np.argmax(shares[:-1]))
+        if number in named or shares[family] >= model.threshold:
             overlap = model.overlap(family, ngrams)
             found[number] = {
                 "family": model.families[family],
                 "probability": float(shares[family]),
                 "overlap": overlap,
-                "confirmed": overlap >= MIN_OVERLAP,
+                "confirmed": number in named or overlap >= MIN_OVERLAP,
             }
     numbers = np.array(sorted(found), dtype=np.int64)
     for lo, hi in zip(first[:-1], first[1:]):
@@ -205,7 +264,7 @@ def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id",
     """One row (id, n_paragraphs, statements) per row of ``docs``.
 
     Each statement has its paragraph (lines, from 0), family, probability,
-    overlap with the closest notice, and whether that confirms it.  A null or
+    overlap with the closest notice, and whether that or a name confirms it.  A null or
     empty text is one empty paragraph.
     """
     measures = [("probability", pa.float64()), ("overlap", pa.float64()), ("confirmed", pa.bool_())]
