@@ -191,6 +191,20 @@ def test_licence_statements_in_other_wordings(docs):
     assert confirmed == [{x} if x else set() for x in WORDINGS.values()]
 
 
+def test_all_licences_of_a_paragraph(docs):
+    permission, redistribution = licences.NOTICES["MIT"][2], licences.NOTICES["BSD"][1]
+    texts = {
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": {"Apache", "MIT"},
+        "SPDX-License-Identifier: (GPL-2.0-only OR BSD-2-Clause)": {"GPL", "BSD"},
+        f"{VERSE * 20} {permission}. {VERSE * 20} {redistribution} {VERSE} Released under CC BY-SA 4.0.": {"MIT", "BSD", "CC BY-SA"},
+        licences.NOTICES["LGPL"][1]: {"LGPL"},
+        "This program is free software: you can redistribute it and/or modify": set(),  # GPL or AGPL
+    }
+    rows = docs.sparkSession.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.statements for r in licences.find_licences(rows, licences.train(docs)).collect()}
+    assert [{s.family for s in found[i] if s.confirmed} for i in range(len(texts))] == list(texts.values())
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert line_dedup.drop_shared_lines(none).count() == 0

@@ -3,13 +3,15 @@
 Sparse logistic regression over word bigrams and trigrams, without punctuation,
 tells the licence families and ordinary text apart.  A prediction counts from a
 probability that held-out ordinary paragraphs do not reach, and is confirmed by
-comparing the paragraph with the family's notices.  A paragraph that puts
-something under a licence by its name is a confirmed statement in any wording.
+comparing the paragraph with the family's notices.  Besides, a paragraph states
+every licence that it puts something under by name, in any wording, and every
+one whose opening words it holds, however long it is.
 """
 
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -143,14 +145,16 @@ def _ngrams(text: str) -> np.ndarray:
 
 @dataclass
 class LicenceModel:
-    """Weights of the known n-grams for each class (the last is ordinary text), and the notices' n-grams."""
+    """Weights of the known n-grams for each class (the last is ordinary text), and which of them each notice holds."""
 
     families: list[str]
     known: np.ndarray
     weights: np.ndarray
     intercepts: np.ndarray
     threshold: float
-    notices: list[list[np.ndarray]]
+    notices: np.ndarray
+    notice_family: np.ndarray
+    nameless: np.ndarray
 
     def places(self, ngrams: np.ndarray) -> np.ndarray:
         """Place of each n-gram among the known ones, or -1."""
@@ -163,12 +167,21 @@ class LicenceModel:
         shares = np.exp(logits - logits.max())
         return shares / shares.sum()
 
-    def overlap(self, family: int, ngrams: np.ndarray) -> float:
-        """How far the paragraph and the family's closest notice cover each other."""
-        return max(
-            len(np.intersect1d(own, ngrams, assume_unique=True)) / max(1, min(len(own), len(ngrams)))
-            for own in self.notices[family]
-        )
+    def overlaps(self, places: np.ndarray, n_ngrams: int) -> tuple[np.ndarray, np.ndarray]:
+        """How far a paragraph and each family's closest notice cover each other; the families it holds a text of.
+
+        Such a text is a notice without the licence's name, so no other family's notice resembles it.
+        """
+        common, sizes = self.notices[:, places].sum(axis=1), self.notices.sum(axis=1)
+        closest = np.zeros(len(self.families))
+        np.maximum.at(closest, self.notice_family, common / np.maximum(1, np.minimum(sizes, n_ngrams)))
+        return closest, np.unique(self.notice_family[self.nameless & (common >= MIN_OVERLAP * sizes)])
+
+
+def _names_licence(text: str) -> bool:
+    data = np.frombuffer(text.encode(), np.uint8)
+    bounds = np.array([0, len(data)])
+    return any(True for _ in named_licences(data, bounds, *hash_words(_without_punctuation(data), bounds)))
 
 
 def _training_rows(ordinary: list[str]) -> list[tuple[int, str]]:
@@ -194,15 +207,18 @@ def _training_rows(ordinary: list[str]) -> list[tuple[int, str]]:
 
 def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> LicenceModel:
     """Fit the classifier on the notices and on the paragraphs of ``SAMPLE_DOCUMENTS`` documents."""
-    notices = [[_ngrams(x) for x in texts] for texts in _notices()]
-    known = np.unique(np.concatenate([x for own in notices for x in own]))
+    known = np.unique(np.concatenate([_ngrams(x) for texts in _notices() for x in texts]))
+    full = [(family, x) for family, texts in enumerate(NOTICES.values()) for x in texts]
+    notices = np.array([np.isin(known, _ngrams(x)) for _, x in full])
+    nameless = np.array([not _names_licence(x) for _, x in full])
     ids = docs.select(id_col).orderBy(F.xxhash64(id_col)).limit(SAMPLE_DOCUMENTS)
     sample = docs.join(F.broadcast(ids.distinct()), id_col, "left_semi").select(text_col).limit(SAMPLE_DOCUMENTS)
     lines = [x[:2000] for row in sample.collect() for x in (row[0] or "").split("\n") if x.strip()]
     notice_like = [np.isin(_ngrams(x), known).sum() >= 3 for x in lines]
     rows = _training_rows([x for x, like in zip(lines, notice_like) if not like])
     untrained = np.zeros((len(NOTICES) + 1, len(known)))
-    model = LicenceModel(list(NOTICES), known, untrained, untrained[:, 0], 0.5, notices)
+    family = np.array([x for x, _ in full])
+    model = LicenceModel(list(NOTICES), known, untrained, untrained[:, 0], 0.5, notices, family, nameless)
     places = [(label, [int(p) for p in model.places(_ngrams(x)) if p >= 0]) for label, x in rows]
     cut = len(places) * 4 // 5
     data = docs.sparkSession.createDataFrame(
@@ -236,36 +252,47 @@ def _scan(model: LicenceModel, texts: pa.Array) -> Iterator[tuple[int, list[dict
         at = np.flatnonzero(likely[grams & np.uint64(0xFFFF)])
         at = at[(model.places(grams[at]) >= 0) & (paragraph[at] == paragraph[at + width - 1])]
         hits.update(np.unique(paragraph[at]).tolist())
-    named: dict[int, str] = {}
-    for word, family in named_licences(data, bounds, words, first_word, starts):
-        named.setdefault(int(paragraph[word]), family)
-    found: dict[int, dict] = {}
+    named: dict[int, set[int]] = defaultdict(set)
+    for word, name in named_licences(data, bounds, words, first_word, starts):
+        named[int(paragraph[word])].add(model.families.index(name))
+    found: dict[int, list[dict]] = {}
     for number in hits | named.keys():
         own = words[np.searchsorted(paragraph, number) : np.searchsorted(paragraph, number, "right")]
         ngrams = np.unique(np.concatenate([combine(own, 2), combine(own, 3)]))
         places = model.places(ngrams)
-        shares = model.probabilities(places[places >= 0])
-        family = model.families.index(named[number]) if number in named else int(np.argmax(shares[:-1]))
-        if number in named or shares[family] >= model.threshold:
-            overlap = model.overlap(family, ngrams)
-            found[number] = {
-                "family": model.families[family],
-                "probability": float(shares[family]),
-                "overlap": overlap,
-                "confirmed": number in named or overlap >= MIN_OVERLAP,
-            }
+        places = places[places >= 0]
+        shares = model.probabilities(places)
+        overlaps, held = model.overlaps(places, len(ngrams))
+        stated = named.get(number, set()).union(held.tolist())
+        confirmed = bool(stated)
+        likeliest = int(np.argmax(shares[:-1]))
+        if not stated and shares[likeliest] >= model.threshold:
+            stated = {likeliest}
+            # Words that the notices of several families share tell none of them.
+            confirmed = overlaps[likeliest] >= max(MIN_OVERLAP, np.delete(overlaps, likeliest).max() + 1e-9)
+        if stated:
+            found[number] = [
+                {
+                    "family": model.families[x],
+                    "probability": float(shares[x]),
+                    "overlap": float(overlaps[x]),
+                    "confirmed": bool(confirmed),
+                }
+                for x in sorted(stated)
+            ]
     numbers = np.array(sorted(found), dtype=np.int64)
     for lo, hi in zip(first[:-1], first[1:]):
         own = numbers[np.searchsorted(numbers, lo) : np.searchsorted(numbers, hi)]
-        yield int(hi - lo), [{"paragraph": int(n - lo), **found[int(n)]} for n in own]
+        yield int(hi - lo), [{"paragraph": int(n - lo), **x} for n in own for x in found[int(n)]]
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row (id, n_paragraphs, statements) per row of ``docs``.
 
     Each statement has its paragraph (lines, from 0), family, probability,
-    overlap with the closest notice, and whether that or a name confirms it.  A null or
-    empty text is one empty paragraph.
+    overlap with the closest notice, and whether that or a name confirms it.
+    A paragraph has a statement for each family it states.  A null or empty
+    text is one empty paragraph.
     """
     measures = [("probability", pa.float64()), ("overlap", pa.float64()), ("confirmed", pa.bool_())]
     statement = pa.struct([("paragraph", pa.int64()), ("family", pa.string()), *measures])
