@@ -205,6 +205,19 @@ def test_all_licences_of_a_paragraph(docs):
     assert [{s.family for s in found[i] if s.confirmed} for i in range(len(texts))] == list(texts.values())
 
 
+def test_long_ordinary_paragraphs_state_no_licence(docs):
+    # Made-up prose that holds word pairs of several notices, far from its start.
+    chance = (
+        "under the terms of the treaty, any person may travel with or without papers,"
+        " and the work is subject to the terms of the crown"
+    )
+    rows = [(i, f"{VERSE * 8} {chance} {i}") for i in range(200)]
+    texts = docs.sparkSession.createDataFrame(rows, "doc_id long, text string")
+    model = licences.train(texts.where("doc_id < 150"))
+    found = licences.find_licences(texts.where("doc_id >= 150"), model)
+    assert found.where("size(statements) > 0").count() == 0
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert line_dedup.drop_shared_lines(none).count() == 0

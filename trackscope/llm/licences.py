@@ -177,6 +177,13 @@ class LicenceModel:
         np.maximum.at(closest, self.notice_family, common / np.maximum(1, np.minimum(sizes, n_ngrams)))
         return closest, np.unique(self.notice_family[self.nameless & (common >= MIN_OVERLAP * sizes)])
 
+    def resembles_notice(self, text: str) -> bool:
+        """Whether a paragraph states a licence by name or by most of a notice; a few common words are not enough."""
+        ngrams = _ngrams(text)
+        places = self.places(ngrams)
+        places = places[places >= 0]
+        return _names_licence(text) or (len(places) >= 3 and self.overlaps(places, len(ngrams))[0].max() >= MIN_OVERLAP)
+
 
 def _names_licence(text: str) -> bool:
     data = np.frombuffer(text.encode(), np.uint8)
@@ -189,17 +196,18 @@ def _training_rows(ordinary: list[str]) -> list[tuple[int, str]]:
     draw = random.Random(20)
     unknown = len(NOTICES)
     rows = [(unknown, x) for x in ordinary]
+    openings = [x.split(None, 30)[:30] for x in ordinary] or [[]]
     for label, notices in enumerate(_notices()):
         for words in (x.split() for x in notices):
             for _ in range(VARIANTS):
                 size = draw.randint(min(len(words), max(3, len(words) * 3 // 4)), len(words))
                 start = draw.randint(0, len(words) - size)
-                around = draw.choice(ordinary or [""]).split()[: draw.choice([0, 0, 5, 20])]
+                around = draw.choice(openings)[: draw.choice([0, 0, 5, 20])]
                 rows.append((label, " ".join([*around, *words[start : start + size]])))
                 if len(words) < 4:
                     continue  # two of its words are most of the notice
                 start = draw.randint(0, len(words) - 2)
-                around = draw.choice(ordinary or [""]).split()[:30]
+                around = draw.choice(openings)
                 rows.append((unknown, " ".join([*around, *words[start : start + 2], *around[:5]])))
     draw.shuffle(rows)
     return rows
@@ -213,12 +221,11 @@ def train(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Li
     nameless = np.array([not _names_licence(x) for _, x in full])
     ids = docs.select(id_col).orderBy(F.xxhash64(id_col)).limit(SAMPLE_DOCUMENTS)
     sample = docs.join(F.broadcast(ids.distinct()), id_col, "left_semi").select(text_col).limit(SAMPLE_DOCUMENTS)
-    lines = [x[:2000] for row in sample.collect() for x in (row[0] or "").split("\n") if x.strip()]
-    notice_like = [np.isin(_ngrams(x), known).sum() >= 3 for x in lines]
-    rows = _training_rows([x for x, like in zip(lines, notice_like) if not like])
+    lines = [x for row in sample.collect() for x in (row[0] or "").split("\n") if x.strip()]
     untrained = np.zeros((len(NOTICES) + 1, len(known)))
     family = np.array([x for x, _ in full])
     model = LicenceModel(list(NOTICES), known, untrained, untrained[:, 0], 0.5, notices, family, nameless)
+    rows = _training_rows([x for x in lines if not model.resembles_notice(x)])
     places = [(label, [int(p) for p in model.places(_ngrams(x)) if p >= 0]) for label, x in rows]
     cut = len(places) * 4 // 5
     data = docs.sparkSession.createDataFrame(
