@@ -157,6 +157,12 @@ def test_resharding_evens_out_rows_and_moves_the_smallest(docs, tmp_path):
     assert next(r.shard for r in rows if r.doc_id == 9) == 0  # the largest text stays
 
 
+def test_resharding_moves_the_smallest_rows_of_like_size(spark, tmp_path):
+    rows = spark.range(60).select(F.col("id").alias("doc_id"), (F.col("id") * 37 % 60 + 64).alias("bytes"))
+    dealt = resharding.reshard(rows, F.lit(0), F.col("bytes"), 3, str(tmp_path / "shards")).collect()
+    assert sorted(r.bytes for r in dealt if r.shard != 0) == list(range(64, 104))
+
+
 def test_licence_statements(docs):
     model = licences.train(docs)
     rows = {r.doc_id: r for r in licences.find_licences(docs, model).collect()}

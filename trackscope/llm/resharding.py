@@ -2,8 +2,8 @@
 
 Each old shard's rows are grouped by size class into blocks.  A minimum-cost
 flow from the blocks to the new shards, where staying is free and leaving
-costs a row's bytes, gives how many rows of each block go where; only shards
-that gain or lose rows are written anew.
+costs a row's bytes, gives how many rows of each block go where.  The largest
+rows of a block stay; only shards that gain or lose rows are written anew.
 """
 
 from __future__ import annotations
@@ -21,6 +21,9 @@ from trackscope.sources.materialize import unique_folder
 #: Rows that are numbered together in one task.
 RANK_ROWS = 20_000
 
+#: Steps to a doubling of the size by which a block's rows are ordered; within a step, groups follow each other.
+SIZE_STEPS = 16
+
 #: Bytes a row takes besides its text.
 ROW_BYTES = 16
 
@@ -140,18 +143,23 @@ def reshard(
         listed, "__old int, __class int, first long, last long, shard int, first_slot long"
     )
 
-    # Rows are numbered within groups of a bounded size; the groups before each give its offset.
+    # Rows are numbered from the largest, within groups of a bounded size; the groups before each give its offset.
     groups = max(1, math.ceil(sum(r[2] for r in blocks) / RANK_ROWS))
-    grouped = placed.withColumn("__group", F.pmod(F.xxhash64(id_col), F.lit(groups)).cast("int"))
-    group = [*block, "__group"]
+    grouped = placed.withColumns(
+        {
+            "__step": F.floor(-F.log2(F.col("__bytes") + 1.0) * SIZE_STEPS).cast("int"),
+            "__group": F.pmod(F.xxhash64(id_col), F.lit(groups)).cast("int"),
+        }
+    )
+    group = [*block, "__step", "__group"]
     offsets = (
         grouped.groupBy(*group)
         .agg(F.count("*").alias("__n"))
-        .withColumn("__before", F.sum("__n").over(Window.partitionBy(*block).orderBy("__group")) - F.col("__n"))
+        .withColumn("__before", F.sum("__n").over(Window.partitionBy(*block).orderBy("__step", "__group")) - F.col("__n"))
         .drop("__n")
     )
     numbered = (
-        grouped.withColumn("__rank", F.row_number().over(Window.partitionBy(*group).orderBy(id_col)) - 1)
+        grouped.withColumn("__rank", F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("__bytes"), id_col)) - 1)
         .join(offsets, group)
         .withColumn("__rank", F.col("__rank") + F.col("__before"))
     )
