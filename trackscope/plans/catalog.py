@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackscope.functions.dates import release_year
-from trackscope.operators import gold, layers, profile, reports
+from trackscope.operators import gold, layers, network, profile, reports
 from trackscope.session import job_root
-from trackscope.sources.sinks import write_parquet
+from trackscope.sources.materialize import materialize
 from trackscope.sources.tables import read_track_rows
+from trackscope.sources.versions import replace_table
 
 
 def load_bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,16 +28,10 @@ def load_silver(spark: SparkSession, folder: str, artist_sep: str = ", ", **kwar
     return layers.clean_tracks(load_bronze(spark, folder), artist_sep=artist_sep, **kwargs)
 
 
-def write_layer(spark: SparkSession, df: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Replace the table at ``path`` with ``df``; return it read back, with the rows written."""
-    rows = write_parquet(df, path)
-    return spark.read.parquet(path), rows
-
-
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the bronze table with one row per track id (highest ``src_pos`` wins) and return it."""
     path = job_root(spark, "bronze_ingest") + "/bronze"
-    table, _ = write_layer(spark, load_bronze(spark, folder), path)
+    table, _ = replace_table(load_bronze(spark, folder), path)
     return table
 
 
@@ -48,14 +43,14 @@ def ingest_dedup_stats(spark: SparkSession, folder: str) -> DataFrame:
 def silver_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the silver table (artists split on ", ") and return it."""
     path = job_root(spark, "silver_clean") + "/silver"
-    table, _ = write_layer(spark, load_silver(spark, folder), path)
+    table, _ = replace_table(load_silver(spark, folder), path)
     return table
 
 
 def silver_clean_semicolon(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the silver table with artists split on ";", the separator the data uses, and return it."""
     path = job_root(spark, "silver_clean_semicolon") + "/silver"
-    table, _ = write_layer(spark, load_silver(spark, folder, artist_sep=";"), path)
+    table, _ = replace_table(load_silver(spark, folder, artist_sep=";"), path)
     return table
 
 
@@ -214,6 +209,14 @@ def popularity_box_by_explicit(spark: SparkSession, folder: str) -> DataFrame:
     return profile.box_stats(load_bronze(spark, folder), "explicit", "popularity")
 
 
+def artist_network(spark: SparkSession, folder: str) -> DataFrame:
+    """Each linked artist's collaborators, shared tracks and weighted PageRank; also writes the links as a table."""
+    tracks = layers.latest_per_key(read_track_rows(spark, folder).select("track_id", "src_pos", "artists"), "track_id", "src_pos")
+    credits = materialize(network.joint_credits(tracks), "joint-credits")
+    links, _ = replace_table(network.artist_links(credits), job_root(spark, "artist_network") + "/links")
+    return network.artist_standing(credits, links)
+
+
 # DuckDB reference SQL over the raw ``track_rows`` view.
 _RELEASE_YEAR_CASE = """CASE
     WHEN regexp_full_match(r, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}') AND TRY_CAST(substr(r, 1, 4) AS INTEGER) >= 1

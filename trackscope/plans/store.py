@@ -7,13 +7,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trackscope.operators.history import record_versions
 from trackscope.operators.layers import clean_tracks, first_per_key
 from trackscope.schema import SILVER_PREFIX
 from trackscope.session import job_root
 from trackscope.sources import store
 from trackscope.sources.csv_lines import parse_csv_lines
-from trackscope.sources.sinks import write_parquet
 from trackscope.sources.tables import read_store_writes, read_track_csv_lines
+from trackscope.sources.versions import new_version, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -64,11 +65,9 @@ def store_silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
     state = load_state(spark, folder)
     refined = refresh_silver_records(store.decode_bronze(state))
     root = job_root(spark, "store_silver_refresh")
-    store_path = root + "/store"
+    store_path = new_version(root + "/store")
     store.materialize_store(state, store_path)
-    refined_path = root + "/refined"
-    write_parquet(refined, refined_path)
-    table = spark.read.parquet(refined_path)
+    table, _ = replace_table(refined, root + "/refined")
     records = store.encode_records(table.drop("record_key"), SILVER_PREFIX, "id")
     store.replace_records(records, store_path, "clean", "silver")
     return table
@@ -82,9 +81,13 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """
     scan = parse_csv_lines(read_track_csv_lines(spark, folder))
     root = job_root(spark, "csv_scan")
-    rows = write_parquet(scan.rows, root + "/rows")
-    quarantined = write_parquet(scan.quarantine, root + "/quarantine")
-    report = spark.createDataFrame([(rows, quarantined)], "rows_read long, lines_quarantined long")
-    write_parquet(report, root + "/report")
+    table, rows = replace_table(scan.rows, root + "/rows")
+    _, quarantined = replace_table(scan.quarantine, root + "/quarantine")
+    replace_table(spark.createDataFrame([(rows, quarantined)], "rows_read long, lines_quarantined long"), root + "/report")
     log.info("csv scan: %d rows read, %d lines quarantined", rows, quarantined)
-    return spark.read.parquet(root + "/rows")
+    return table
+
+
+def store_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every stored record, with the writes between which it held."""
+    return record_versions(read_store_writes(spark, folder))
