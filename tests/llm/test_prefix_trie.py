@@ -34,7 +34,7 @@ def plain_trie(conversations: dict[int, list[tuple[str, str]]]) -> list[tuple]:
             leaves[path], saved[path], hashlib.sha256(",".join(map(str, ends[path])).encode()).hexdigest(),
         )
         for path in members
-    )
+    )
 
 
 def _found(spark, rows, silent=()):

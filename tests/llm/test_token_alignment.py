@@ -70,7 +70,7 @@ def plain_alignment(texts: list[str | None]) -> list[tuple]:
             hashlib.sha256(";".join(groups).encode()).hexdigest() if a else "",
         )
         for a, b, links, groups in documents
-    ]
+    ]
 
 
 def test_matches_a_plain_comparison(spark):

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 NGRAM_WORDS = 10
 
+#: Windows are made for so many words of a text at a time.
+SPAN_WORDS = 4096
+
 #: N-grams up to this many bytes are broadcast; more are joined by shuffling.
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -46,6 +49,17 @@ def windows(items: Column, lengths: list[int]) -> Column:
     return F.flatten(F.flatten(F.transform(F.array(items), lambda w: F.array(*[of(w, n) for n in lengths]))))
 
 
+def spans(items: Column, overlap: int) -> Column:
+    """Words in spans of ``SPAN_WORDS`` as structs of ``first`` (its place) and ``words``, with some of the next span."""
+
+    def cut(w: Column) -> Column:
+        none = F.array().cast("array<int>")
+        firsts = F.when(F.size(w) > 0, F.sequence(F.lit(0), F.size(w) - 1, F.lit(SPAN_WORDS))).otherwise(none)
+        return F.transform(firsts, lambda i: F.struct(i.alias("first"), F.slice(w, i + 1, SPAN_WORDS + overlap).alias("words")))
+
+    return F.flatten(F.transform(F.array(items), cut))
+
+
 def benchmark_ngrams(items: DataFrame, item_col: str, text_col: str, length: int) -> DataFrame:
     """Each n-gram of the benchmark with its number of words and the items that hold it.
 
@@ -81,8 +95,10 @@ def find_hits(
     found = ngrams.groupBy("length").agg(F.sum(F.octet_length("ngram") + 64 + 16 * F.size("items"))).collect()
     lengths = [n for n, _ in found] or [length]  # at most ``length`` values
     known = F.broadcast(ngrams) if sum(size for _, size in found) <= MAX_BROADCAST_BYTES else ngrams
-    at = docs.select(F.col(id_col).alias("id"), F.explode(windows(words(F.col(text_col)), lengths)).alias("x"))
-    hits = at.select("id", "x.*").join(known, ["ngram", "length"])
+    # A text of any length becomes rows of bounded size before its windows are made.
+    parts = docs.select(F.col(id_col).alias("id"), F.explode(spans(words(F.col(text_col)), max(lengths) - 1)).alias("part"))
+    at = parts.select("id", "part.first", F.explode(windows(F.col("part.words"), lengths)).alias("x"))
+    hits = at.select("id", (F.col("first") + F.col("x.start")).alias("start"), "x.length", "x.ngram").join(known, ["ngram", "length"])
     return (
         hits.groupBy("id")
         .agg(F.collect_set(F.struct("start", "length")).alias("spans"), F.collect_set("items").alias("items"))

@@ -86,7 +86,7 @@ def _symbols(table: MergeTable, text: str) -> list[int]:
 def merge_together(table: MergeTable, words: list[str]) -> np.ndarray:
     """Number of tokens of each non-empty pre-token, merged in step."""
     lists = [_symbols(table, w) for w in words]
-    sizes = np.array([len(x) for x in lists])
+    sizes = np.array([len(x) for x in lists], dtype=np.int64)
     symbols = np.fromiter((s for x in lists for s in x), np.int64, int(sizes.sum()))
     counts = np.zeros(len(words), dtype=np.int64)
     owner = np.repeat(np.arange(len(words)), sizes)

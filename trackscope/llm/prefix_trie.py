@@ -156,7 +156,7 @@ def build_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Data
     rivals = materialize(every, "rival-blocks")
 
     root = known.union(silent).agg(F.min("conv").alias("conv"), F.count("*").alias("n_convs")).where("n_convs > 0")
-    root = root.select(F.lit(_ROOT).alias("node"), F.lit(None).cast("binary").alias("above"), F.lit(0).cast("long").alias("depth"), F.lit(0).cast("long").alias("words"), "conv", "n_convs")
+    root = root.select(F.lit(_ROOT).alias("node"), F.lit(None).cast("binary").alias("above"), F.lit(0).cast("long").alias("depth"), F.lit(0).cast("long").alias("words"), "conv", "n_convs")
     nodes = materialize(_over_members(blocks, rivals, n_convs=F.count("*")).union(root), "trie-nodes")
     children = nodes.where("above is not null").groupBy(F.col("above").alias("node")).agg(F.count("*").alias("n_children"))
 
