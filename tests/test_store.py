@@ -134,3 +134,21 @@ def test_silver_refresh_keeps_smallest_key_per_track(spark, odd_dir):
         assert r["src_pos"] == source["src_pos"] and r["track_name"] == source["track_name"]
         assert r["artists"] == (None if source["artists"] is None else source["artists"].split(", "))
         assert r["release_year"] == 2020
+
+
+def test_every_single_json_object_is_kept(spark):
+    """Values made up for the test, as Python's ``json`` reads them."""
+    values = [
+        '\n{"track_id": "a"}', '\t {"track_id": "b"}\r\n', '{"track_id": "c", "track_id": "d"}', '{"track_id": "e", "x": {"y": 1, "y": 2}}',
+        "{}", "[]", "42", "null", '"{"', "", "  ", "{bad", '{"track_id": "f"} {}', '{"track_id": "h"}, {}', '{"track_id": "i"}} x', '{"track_id": "j"}] x', '{"track_id": "k"}, "record": {}', '{"track_id": "g"', None,
+    ]
+    state = spark.createDataFrame([(f"tracks:{k}", v, k, "bronze") for k, v in enumerate(values)], "key string, value string, seq long, layer string")
+    expected = {}
+    for k, value in enumerate(values):
+        try:
+            record = json.loads(value or "")
+        except json.JSONDecodeError:
+            continue
+        if isinstance(record, dict):
+            expected[f"tracks:{k}"] = record.get("track_id")
+    assert {r.record_key: r.track_id for r in store.decode_bronze(state).collect()} == expected

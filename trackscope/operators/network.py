@@ -51,7 +51,7 @@ def rank_nodes(links: DataFrame, damping: float = DAMPING, tolerance: float = TO
     while change > tolerance:
         received = flows.join(scores, "artist").select(
             F.col("other").alias("artist"), (F.col("share") * F.col("score")).alias("received"), F.lit(0.0).alias("before"), F.lit(0.0).alias("score")
-        )
+        )
         held = scores.select("artist", F.lit(0.0).alias("received"), "before", "score")
         sums = received.union(held).groupBy("artist").agg(*[F.sum(x).alias(x) for x in ("received", "before", "score")])
         fresh = (1 - damping) / nodes + damping * F.col("received")

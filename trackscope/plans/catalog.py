@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackscope.functions.dates import release_year
-from trackscope.operators import gold, layers, network, profile, reports
+from trackscope.operators import gold, layers, network, profile, reports, songs
+from trackscope.operators import quality_gate as gate
 from trackscope.session import job_root
 from trackscope.sources.materialize import materialize
 from trackscope.sources.tables import read_track_rows
@@ -209,6 +210,26 @@ def popularity_box_by_explicit(spark: SparkSession, folder: str) -> DataFrame:
     return profile.box_stats(load_bronze(spark, folder), "explicit", "popularity")
 
 
+def song_identity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each track's song: its main track id and how many track ids list it."""
+    columns = ["track_id", "src_pos", "track_name", "artists", "popularity"]
+    return songs.song_identity(layers.latest_per_key(read_track_rows(spark, folder).select(columns), "track_id", "src_pos"))
+
+
+def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows with missing or impossible values, and why.
+
+    Writes the sound rows unchanged as the table to ingest, the others with
+    their problems to a quarantine table, and the rows per rule as a report.
+    """
+    root = job_root(spark, "quality_gate")
+    judged = materialize(gate.judge_rows(read_track_rows(spark, folder)), "judged-rows")
+    replace_table(judged.where(F.size("problems") == 0).drop("problems"), root + "/sound")
+    bad, _ = replace_table(judged.where(F.size("problems") > 0), root + "/quarantine")
+    replace_table(gate.rule_counts(bad), root + "/report")
+    return bad.select("src_pos", "track_id", "problems")
+
+
 def artist_network(spark: SparkSession, folder: str) -> DataFrame:
     """Each linked artist's collaborators, shared tracks and weighted PageRank; also writes the links as a table."""
     tracks = layers.latest_per_key(read_track_rows(spark, folder).select("track_id", "src_pos", "artists"), "track_id", "src_pos")

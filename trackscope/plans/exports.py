@@ -9,6 +9,7 @@ from trackscope.schema import SILVER_PREFIX
 from trackscope.session import job_root
 from trackscope.sources import store
 from trackscope.sources.sinks import write_csv, write_json_lines
+from trackscope.sources.versions import new_version
 
 
 def _rows_written(spark: SparkSession, rows: int) -> DataFrame:
@@ -30,6 +31,6 @@ def json_lines_export(spark: SparkSession, folder: str) -> DataFrame:
 def silver_encode_records(spark: SparkSession, folder: str) -> DataFrame:
     """Encode silver as store records ``tracks:clean:<id>`` and replace the store's refined records."""
     records = store.encode_records(load_silver(spark, folder), SILVER_PREFIX, "id")
-    path = job_root(spark, "silver_encode_records") + "/store"
+    path = new_version(job_root(spark, "silver_encode_records") + "/store")
     store.replace_records(records, path, "clean", "silver")
     return spark.read.parquet(path).where("namespace = 'clean'").select("key", "value")

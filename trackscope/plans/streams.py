@@ -7,9 +7,14 @@ own for each input, so that a later session resumes where the last one stopped.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trackscope.operators.layers import latest_per_key, nan_to_null_columns
+from trackscope.schema import FEATURES
 from trackscope.session import job_root
 from trackscope.sources.materialize import unique_folder
 from trackscope.sources.paths import is_folder, modified_at
@@ -42,6 +47,16 @@ def csv_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.csv_stream(spark, source, _stream_root(spark, "csv_stream_ingest", source))
 
 
+def request_monitor_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, how many similar-track requests the catalog can answer; the requests are read as a stream."""
+    source = table_path(folder, "track_requests")
+    needed = ["track_id", "src_pos", *FEATURES]
+    tracks = nan_to_null_columns(latest_per_key(read_track_rows(spark, folder).select(needed), "track_id", "src_pos"))
+    complete = reduce(and_, [F.col(name).isNotNull() for name in FEATURES])
+    catalog = tracks.select("track_id", complete.alias("complete"))
+    return jobs.request_days(spark, source, catalog, _stream_root(spark, "request_monitor_stream", source))
+
+
 def silver_incremental_merge(spark: SparkSession, folder: str, n_batches: int = 4) -> DataFrame:
     """A new silver table grown by merging the raw rows in src_pos batches; returns silver after the last."""
     path = unique_folder(job_root(spark, "silver_incremental_merge"), "silver")

@@ -91,6 +91,16 @@ STORE_WRITES_SCHEMA = T.StructType(
     ]
 )
 
+# Requests for similar tracks.
+REQUESTS_SCHEMA = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("track_id", T.StringType()),
+        T.StructField("n_recommendations", T.IntegerType()),
+        T.StructField("requested_at", T.TimestampType()),
+    ]
+)
+
 # The catalog export as text lines.
 CSV_LINES_SCHEMA = T.StructType(
     [

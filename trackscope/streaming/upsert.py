@@ -22,7 +22,7 @@ from trackscope.sources.sinks import write_parquet
 SNAPSHOT_EVERY = 32
 
 
-def _finished(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+def finished_parts(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """Numbers of the completely written parts ``<prefix>=<n>`` of a folder, in order."""
     numbers = (int(n.removeprefix(prefix + "=")) for n in child_names(spark, folder) if n.startswith(prefix + "="))
     return sorted(n for n in numbers if path_exists(spark, f"{folder}/{prefix}={n}/_SUCCESS"))
@@ -30,9 +30,9 @@ def _finished(spark: SparkSession, folder: str, prefix: str) -> list[int]:
 
 def read_latest(spark: SparkSession, path: str, schema: T.StructType, key: str, order_col: str) -> DataFrame:
     """The table at ``path``: per key the row with the highest ``order_col`` (no rows before the first batch)."""
-    snapshots = _finished(spark, path + "/snapshots", "upto")
+    snapshots = finished_parts(spark, path + "/snapshots", "upto")
     start = snapshots[-1] if snapshots else -1
-    parts = [f"{path}/changes/batch={n}" for n in _finished(spark, path + "/changes", "batch") if n > start]
+    parts = [f"{path}/changes/batch={n}" for n in finished_parts(spark, path + "/changes", "batch") if n > start]
     if snapshots:
         parts.append(f"{path}/snapshots/upto={start}")
     if not parts:
