@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from trackscope.functions.columns import word_tokens
 from trackscope.functions.dates import release_year
+from trackscope.operators.layers import select_available
 from trackscope.operators.profile import feature_correlation
 from trackscope.plans import refresh
 from trackscope.sources.csv_lines import HEADER, parse_csv_lines
-from trackscope.sources.sinks import write_csv
+from trackscope.sources.sinks import read_csv, write_csv
 from trackscope.sources.store import parse_record
 
 
@@ -54,3 +55,17 @@ def test_gold_jobs_follow_their_own_input(spark, small_dir, odd_dir):
         assert refresh.report_bundle(spark, folder).count() == len(refresh.REPORTS)
     tracks = {f: spark.read.parquet(f + "/track_rows.parquet").select("artists").distinct().count() for f in counts}
     assert (counts[small_dir] != counts[odd_dir]) == (tracks[small_dir] != tracks[odd_dir])
+
+
+def test_csv_fields_with_line_breaks_read_back(spark, tmp_path):
+    """Texts made up for the test."""
+    rows = [(1, 'two\nlines, "quoted"'), (2, "\r\nstarts with a break"), (3, " edge "), (4, None)]
+    frame = spark.createDataFrame(rows, "id long, text string")
+    assert write_csv(frame, str(tmp_path / "csv")) == 4
+    assert sorted(map(tuple, read_csv(spark, str(tmp_path / "csv"), frame.schema).collect())) == rows
+
+
+def test_available_columns_keep_the_wanted_order(spark):
+    frame = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    assert select_available(frame, ["c", "x", "a"]) == ["c", "a"]
+    assert select_available(frame, ["x"]) == []

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trackscope.operators import clustering as C
 from trackscope.operators import forest
 from trackscope.operators.gold import artist_popularity as artist_summary
-from trackscope.operators.layers import complete_cases
+from trackscope.operators.layers import complete_cases, select_available
 from trackscope.operators.silhouette import sample_ids, silhouette_values
 from trackscope.operators.standardize import standardize, standardize_vectors, usable_vectors
 from trackscope.operators.tiers import artist_tiers as tiers
@@ -171,7 +171,7 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str, features, s
 def song_clusters(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Fit and save the audio cluster model with ``k`` clusters; report samples, silhouette and feature means."""
     silver = load_silver(spark, folder)
-    features = [f for f in FEATURES if f in silver.columns]
+    features = select_available(silver, FEATURES)
     cl = audio_clustering(spark, folder, k=k, min_rows=100) if features == FEATURES else C.fit_clusters(silver, features, k=k, min_rows=100)
     schema = "cluster int, n_samples bigint, silhouette double, " + ", ".join(f"{f} double" for f in FEATURES)
     if cl is None:

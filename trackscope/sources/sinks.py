@@ -72,7 +72,8 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> int:
 def read_csv(spark, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by :func:`write_csv` back with the table's schema.
 
-    List and struct columns are parsed from their JSON text.
+    List and struct columns are parsed from their JSON text.  Fields may hold
+    line breaks, so each file is read by one task.
     """
     text_schema = T.StructType(
         [
@@ -82,6 +83,7 @@ def read_csv(spark, path: str, schema: T.StructType) -> DataFrame:
     )
     df = (
         spark.read.option("header", "true")
+        .option("multiLine", "true")
         .option("quote", '"')
         .option("escape", '"')
         .option("timestampNTZFormat", ISO_TIMESTAMP_NTZ)
