@@ -93,9 +93,11 @@ def _nearest(cols: Sequence[str], centers) -> "F.Column":
     return expr
 
 
-def refine_centers(points: DataFrame, cols: Sequence[str], centers, max_rounds: int = 1000):
+def refine_centers(points: DataFrame, cols: Sequence[str], centers, max_rounds: int = 1000, tol: float = 0.0):
     """Lloyd rounds from ``centers`` until no row changes its label; raises when ``max_rounds`` do not suffice.
 
+    With ``tol`` they also end once no coordinate of a centre moves further than that.
+
     Each round is one grouped aggregate over the (cached) points; only the k
     centres travel to the driver.  At the fixed point every point is nearest
     the mean of its own cluster.  A cluster that empties keeps its centre.
@@ -113,6 +115,8 @@ def refine_centers(points: DataFrame, cols: Sequence[str], centers, max_rounds:
         before, centers = centers, [list(c) for c in centers]
         for r in sums:
             centers[int(r["__c"])] = [float(r[f"__m{i}"]) for i in range(len(cols))]
+        if max(abs(a - b) for old, new in zip(before, centers) for a, b in zip(old, new)) < tol:
+            return centers
     raise RuntimeError(f"clusters still changing after {max_rounds} rounds")
 
 
@@ -170,7 +174,7 @@ def fit_clusters(
     try:
         kmeans, cost = fit_kmeans(points.select("__vec"), k, n_init, seed, max_iter, parallelism=parallelism)
         centers = refine_centers(points, zcols, kmeans.clusterCenters())
-        cost = _cost(points, zcols, centers)
+        cost = clustering_cost(points, zcols, centers)
     finally:
         points.unpersist()
     centers = sorted(centers, key=tuple)
@@ -181,7 +185,8 @@ def fit_clusters(
     return Clustering(assigned, model, stats, centers, float(cost), len(centers), features)
 
 
-def _cost(points: DataFrame, cols: Sequence[str], centers) -> float:
+def clustering_cost(points: DataFrame, cols: Sequence[str], centers) -> float:
+    """Sum of each row's squared distance to its nearest centre."""
     dists = [sum((F.col(f"`{c}`") - F.lit(v)) ** 2 for c, v in zip(cols, center)) for center in centers]
     best = F.least(*dists) if len(dists) > 1 else dists[0]
     return float(points.agg(F.sum(best)).first()[0] or 0.0)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trackscope.operators import clustering as C
 from trackscope.operators import forest
+from trackscope.operators.cluster_search import compare_cluster_counts
 from trackscope.operators.gold import artist_popularity as artist_summary
 from trackscope.operators.layers import complete_cases, select_available
 from trackscope.operators.silhouette import sample_ids, silhouette_values
@@ -247,3 +248,8 @@ def model_persist(spark: SparkSession, folder: str) -> DataFrame:
     same = a.join(b, "id", "full_outer").where(~F.col("a").eqNullSafe(F.col("b"))).limit(1).count() == 0
     out.append(("popularity_predictor", pm.predictors, len(pm.predictors), bool(same)))
     return spark.createDataFrame(out, "model_name string, features array<string>, n_features int, reload_matches boolean")
+
+
+def cluster_count_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Audio clusterings of two to ten clusters side by side, to choose how many to use."""
+    return compare_cluster_counts(load_silver(spark, folder))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trackscope.operators import clustering as C
 from trackscope.operators import forest, gold, reports
 from trackscope.operators.layers import bronze_tracks, clean_tracks
-from trackscope.operators.silhouette import silhouette_values
+from trackscope.operators.silhouette import mean_silhouettes
 from trackscope.operators.tiers import artist_tiers
 from trackscope.plans.models import save_model
 from trackscope.plans.similarity import track_recommendations_from
@@ -283,7 +283,7 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     if cl is not None:
         save_model(spark, cl.model, root + "/models/kmeans_audio_clusters", FEATURES, cl.stats)
         points = cl.assigned.select("id", "cluster", *[F.col(C.z_column(f)).alias(f) for f in FEATURES])
-        score = silhouette_values(points, FEATURES, cl.k).agg(F.avg("silhouette")).first()[0]
+        score = mean_silhouettes(points, FEATURES, {"cluster": cl.k})["cluster"]
         log.info("clustering: %d samples, silhouette %.6f", cl.stats.count, score)
     pm = forest.fit_popularity_model(silver)
     save_model(spark, pm.model, root + "/models/popularity_predictor", pm.predictors)
