@@ -70,6 +70,15 @@ def nan_to_null_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def listed_genres(raw: DataFrame) -> DataFrame:
+    """``id, genres``: every different genre over all raw rows of a track, in code-point order.
+
+    Missing and empty genres are dropped, so a track without any has an empty list.
+    """
+    genre = F.when(F.col("track_genre") != "", F.col("track_genre"))
+    return raw.groupBy(F.col("track_id").alias("id")).agg(F.array_sort(F.collect_set(genre)).alias("genres"))
+
+
 def bronze_tracks(raw: DataFrame, key: str = "track_id", order_col: str = "src_pos") -> DataFrame:
     """Bronze: one row per track id, the last raw row by ``order_col`` winning, NaN as NULL."""
     return nan_to_null_columns(latest_per_key(raw, key, order_col))

@@ -81,6 +81,19 @@ def release_years(spark: SparkSession, folder: str) -> DataFrame:
     return raw.select("src_pos", "release_date_raw", release_year("release_date_raw").alias("release_year"))
 
 
+def track_genres(spark: SparkSession, folder: str) -> DataFrame:
+    """Every genre that each track is listed under.
+
+    Stores the silver tracks with these lists as a further column, and the
+    genre summary that counts a track in each genre of its list.
+    """
+    root = job_root(spark, "track_genres")
+    lists, _ = replace_table(layers.listed_genres(read_track_rows(spark, folder)), root + "/genres")
+    silver, _ = replace_table(load_silver(spark, folder).join(lists, "id", "left"), root + "/silver")
+    replace_table(gold.genre_analysis(silver), root + "/genre_analysis")
+    return lists
+
+
 def genre_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Per genre summary."""
     return gold.genre_analysis(load_silver(spark, folder))
@@ -325,3 +338,7 @@ pairs AS (SELECT unnest(artists) AS artist, yr, popularity FROM y)
 SELECT artist, yr AS release_year, count(*) AS track_count, avg(popularity) AS avg_popularity
 FROM pairs WHERE artist IS NOT NULL AND artist <> '' AND yr IS NOT NULL
 GROUP BY artist, yr ORDER BY artist, release_year"""
+
+TRACK_GENRES_SQL = """SELECT track_id AS id,
+       coalesce(list_sort(list(DISTINCT track_genre) FILTER (track_genre <> '')), []) AS genres
+FROM track_rows GROUP BY track_id"""

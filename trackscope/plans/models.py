@@ -253,3 +253,9 @@ def model_persist(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_count_search(spark: SparkSession, folder: str) -> DataFrame:
     """Audio clusterings of two to ten clusters side by side, to choose how many to use."""
     return compare_cluster_counts(load_silver(spark, folder))
+
+
+def popularity_surprises(spark: SparkSession, folder: str) -> DataFrame:
+    """Each track's popularity against that predicted from its sound by a model that never saw the track."""
+    found = forest.predict_unseen(load_silver(spark, folder))
+    return found.withColumn("surprise", F.col("popularity") - F.col("prediction"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackscope.operators import forest, genres
+from trackscope.operators.drift import column_drift
 from trackscope.operators.layers import complete_cases, fill_missing, latest_per_key
 from trackscope.operators.neighbors import knn
 from trackscope.operators.standardize import scale_stats, standardize
@@ -19,6 +20,10 @@ from trackscope.sources.materialize import materialize
 from trackscope.sources.tables import read_track_csv_lines
 from trackscope.sources.versions import new_version, replace_table
 
+# Columns that an export is compared on: by the order of their values, and by exact value.
+ORDERED_COLUMNS = ["popularity", "duration_ms", "key", "mode", "time_signature", *FEATURES]
+LABEL_COLUMNS = ["explicit", "track_genre"]
+
 
 def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str]]:
     """A pipeline saved by ``save_model`` and the names of its predictors, in their order."""
@@ -26,11 +31,15 @@ def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, list[str]
     return PipelineModel.load(path + "/model"), [row["feature"] for row in rows]
 
 
-def new_tracks(rows: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Parsed export rows of tracks that ``catalog`` lacks, the last row of each by number, file and line."""
+def exported_tracks(rows: DataFrame) -> DataFrame:
+    """Parsed export rows with a track id, the last row of each track by number, file and line."""
     placed = rows.where("track_id is not null").withColumn("place", F.struct("src_pos", "file_name", "line_no"))
-    latest = latest_per_key(placed.drop("file_name", "line_no"), "track_id", "place", repeats=True)
-    return latest.join(catalog.select("track_id").distinct(), "track_id", "left_anti").withColumn("id", F.col("track_id"))
+    return latest_per_key(placed.drop("file_name", "line_no"), "track_id", "place", repeats=True)
+
+
+def new_tracks(rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The exported tracks that ``catalog`` lacks."""
+    return exported_tracks(rows).join(catalog.select("track_id").distinct(), "track_id", "left_anti").withColumn("id", F.col("track_id"))
 
 
 def nearest_ids(new: DataFrame, catalog: DataFrame, k: int = 5) -> DataFrame:
@@ -82,3 +91,13 @@ def genre_classifier(spark: SparkSession, folder: str) -> DataFrame:
     predictions, _ = replace_table(fitted.predictions, root + "/predictions")
     replace_table(genres.genre_scores(predictions), root + "/scores")
     return predictions
+
+
+def export_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each column of a new export lies from the catalog, before the export is ingested.
+
+    Lines that do not parse go to a quarantine table.
+    """
+    scan = parse_csv_lines(read_track_csv_lines(spark, folder))
+    replace_table(scan.quarantine, job_root(spark, "export_drift") + "/quarantine")
+    return column_drift(load_bronze(spark, folder), exported_tracks(scan.rows), ORDERED_COLUMNS, LABEL_COLUMNS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trackscope.operators.history import record_versions
 from trackscope.operators.layers import clean_tracks, first_per_key
+from trackscope.operators.repair import damaged_records, restore_records
 from trackscope.schema import SILVER_PREFIX
 from trackscope.session import job_root
 from trackscope.sources import store
@@ -91,3 +92,19 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 def store_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every stored record, with the writes between which it held."""
     return record_versions(read_store_writes(spark, folder))
+
+
+def store_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Damaged records and the versions that restore them.
+
+    Writes the store's contents with the restored values in place, and a
+    report of how many records were restored and how many could not be.
+    """
+    writes = read_store_writes(spark, folder)
+    root = job_root(spark, "store_repair")
+    repairs, damaged = replace_table(damaged_records(writes), root + "/repairs")
+    store.materialize_store(restore_records(store.current_state(writes), repairs), new_version(root + "/store"))
+    restored = repairs.where("restored_seq is not null").count()
+    replace_table(spark.createDataFrame([(restored, damaged - restored)], "restored long, not_restored long"), root + "/report")
+    log.info("store repair: %d records restored, %d not", restored, damaged - restored)
+    return repairs
