@@ -7,9 +7,9 @@ expectation-maximisation on a share of the training documents, with counts from
 which that share is deleted.  Scores then use the counts of all training
 documents.  Documents held out from training change neither counts nor weights.
 
-Counting moves no row per word.  Documents are dealt to chunks; each task
-sends, for every chunk and hash range, the sorted hashes of the n-grams it saw
-and their counts as packed arrays.  The task of a hash range adds them up and
+Counting moves no row per word.  Documents are dealt to chunks; the task of a
+chunk sends, for every hash range, the sorted hashes of the n-grams it saw and
+their counts as packed arrays.  The task of a hash range adds them up and
 answers each chunk with the totals in the same order, so scoring a chunk needs
 its texts and those answers only.
 """
@@ -96,44 +96,35 @@ class Chunks:
 
 
 def count_requests(chunked: DataFrame, chunks: Chunks, parts: int) -> DataFrame:
-    """For each task, chunk and hash range: the n-grams seen there and their training counts."""
+    """For each chunk and hash range: the n-grams seen there and their training counts.
 
-    def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in _with_end(batches):
-            if batch is not None:
-                held.append(batch)
-            if held and (batch is None or sum(x.nbytes for x in held) > CHUNK_BYTES):
-                yield from _requests(pa.Table.from_batches(held).combine_chunks(), chunks, parts)
-                held = []
-
-    schema = "part int, chunk int, keys binary, counts binary"
-    return chunked.select("chunk", "text").mapInArrow(request, schema)
+    The texts of a chunk are brought together first, so that there is one row for each of these pairs
+    however many tasks read the texts.
+    """
 
+    def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, starts in whole_runs(batches, "chunk"):
+            for lo, hi in zip(starts[:-1], starts[1:]):
+                rows = table.slice(lo, hi - lo)
+                yield _requests(rows.column("chunk")[0].as_py(), rows.column("text"), chunks, parts)
 
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
+    dealt = chunked.select("chunk", "text").repartitionById(chunks.total(), "chunk").sortWithinPartitions("chunk")
+    return dealt.mapInArrow(request, "part int, chunk int, keys binary, counts binary")
 
 
-def _requests(table: pa.Table, chunks: Chunks, parts: int) -> Iterator[pa.RecordBatch]:
-    places = table.column("chunk").to_numpy()
-    rows: list[tuple] = []
-    for chunk in np.unique(places):
-        own = np.flatnonzero(places == chunk)
-        tokens, contexts, pairs, first = ngram_keys(table.column("text").take(pa.array(own)))
-        keys = np.concatenate([tokens, pairs, contexts[first[:-1]]])  # last: one start for each text
-        keys, counts = np.unique(keys, return_counts=True)
-        if chunk >= chunks.first_held_out():
-            counts[:] = 0
-        edges = _part_edges(keys, parts)
-        for part in np.flatnonzero(np.diff(edges)):
-            span = slice(edges[part], edges[part + 1])
-            rows.append((part, chunk, pack(np.diff(keys[span], prepend=np.uint64(0))), pack(counts[span].astype("u4"))))
+def _requests(chunk: int, texts: pa.Array, chunks: Chunks, parts: int) -> pa.RecordBatch:
+    tokens, contexts, pairs, first = ngram_keys(texts)
+    keys = np.concatenate([tokens, pairs, contexts[first[:-1]]])  # last: one start for each text
+    keys, counts = np.unique(keys, return_counts=True)
+    if chunk >= chunks.first_held_out():
+        counts[:] = 0
+    edges = _part_edges(keys, parts)
+    rows = []
+    for part in np.flatnonzero(np.diff(edges)):
+        span = slice(edges[part], edges[part + 1])
+        rows.append((part, chunk, pack(np.diff(keys[span], prepend=np.uint64(0))), pack(counts[span].astype("u4"))))
     types = [pa.int32(), pa.int32(), pa.binary(), pa.binary()]
-    names = ["part", "chunk", "keys", "counts"]
-    for k in range(0, len(rows), 10_000):
-        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows[k : k + 10_000]), types)], names)
+    return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], ["part", "chunk", "keys", "counts"])
 
 
 def count_answers(requests: DataFrame, chunks: Chunks, parts: int) -> DataFrame:
