@@ -41,3 +41,9 @@ def test_full_refresh_counts_each_layer(spark, small_dir):
     layers = dict(map(tuple, refresh.full_refresh(spark, small_dir).collect()))
     assert layers["bronze"] == layers["silver"] == catalog.bronze_ingest(spark, small_dir).count()
     assert layers["gold"] >= _expected(spark, small_dir)["artist_popularity"]
+
+
+def test_gold_stays_readable_while_it_is_rebuilt(spark, small_dir):
+    earlier = refresh.built_gold(spark, small_dir)["artist_popularity"]
+    refresh.built_gold(spark, small_dir)
+    assert len(earlier.collect()) == catalog.artist_popularity(spark, small_dir).count()
