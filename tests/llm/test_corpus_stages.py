@@ -22,13 +22,26 @@ def test_near_copies_leave_the_corpus(spark, tmp_path):
     copies = [text.rsplit(" ", 1)[0] + " changed" for text in texts[:15]] + texts[:3]
     rows = [(k, text, "en", "s", len(text)) for k, text in enumerate(texts + copies)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
-    stages = dict(corpus_pipeline.STAGES)
     docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
-    for name in ("line_dedup", "near_dedup"):
-        docs = stages[name](spark, docs, str(tmp_path))
+    for name, stage in corpus_pipeline.STAGES:
+        if name in ("line_dedup", "near_dedup"):
+            docs = stage(spark, docs, str(tmp_path))
     assert sorted((r.doc_id, r.text) for r in docs.collect()) == [(k, text) for k, text in enumerate(texts)]
 
 
+def test_near_copies_are_judged_by_the_texts_handed_over(spark, tmp_path):
+    words = [" ".join(f"{name}{k}" for k in range(60)) for name in ("made", "up", "words")]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+
+    def table(texts):
+        return spark.createDataFrame([(k, text, "en", "s", len(text)) for k, text in enumerate(texts)], schema)
+
+    # The stored texts all differ; an earlier stage has made the last two equal.
+    table(words).write.parquet(str(tmp_path / "documents.parquet"))
+    kept = dict(corpus_pipeline.STAGES)["near_dedup"](spark, table([words[0], words[1], words[1]]), str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1]
+
+
 @pytest.mark.parametrize("texts", [[None], ["", None, ""], ["unbroken" * 100], ["x" * 300, None], []])
 def test_token_counts_of_texts_without_short_words(texts):
     folder = os.environ["TOKENIZER_DIR"]
