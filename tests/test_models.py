@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from trackscope.operators import silhouette
 from trackscope.operators.clustering import fit_clusters
 from trackscope.operators.neighbors import knn
 from trackscope.operators.silhouette import silhouette_values
@@ -90,6 +91,23 @@ def test_silhouette_matches_brute_force(spark, mode):
     assert F is not None
 
 
+def test_distance_sums_of_clusters_larger_than_a_tile():
+    draw = np.random.default_rng(6)
+    q, c = draw.normal(size=(700, 3)), draw.normal(size=(900, 3))
+    # Cluster 1 has no rows of q, and cluster 2 none of c.
+    q_labels, c_labels = draw.choice([0, 2, 3], 700), draw.choice([0, 1, 3], 900, p=[0.8, 0.1, 0.1])
+    q_sums, c_sums = np.ones((700, 4)), np.zeros((900, 4))
+    silhouette.add_distances(q, q_labels, q_sums, c, c_labels, c_sums)
+    d = np.sqrt(((q[:, None] - c[None]) ** 2).sum(axis=2))
+    assert np.allclose(q_sums - 1, d @ np.eye(4)[c_labels]) and np.allclose(c_sums, d.T @ np.eye(4)[q_labels])
+
+
+@pytest.mark.parametrize("slots", [1, 8, 12, 100])
+def test_silhouette_gives_every_slot_several_pairs_of_blocks(slots):
+    blocks = silhouette._block_count(1_000_000, silhouette.DEFAULT_BLOCK_ROWS, slots)
+    assert 2 * slots <= blocks * (blocks + 1) / 2 <= 6 * slots
+
+
 def test_clustering_is_a_valid_k_means_fixed_point(spark):
     df, pts = _points(spark, n=400, dup=False)
     cl = fit_clusters(df, COLS, k=5, min_rows=100)
