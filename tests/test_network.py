@@ -58,3 +58,14 @@ def test_catalog_network(spark, small_dir):
     _assert_same(found, plain_standing([r.artists for r in tracks]))
     links = spark.read.parquet(newest_version(spark, job_root(spark, "artist_network") + "/links"))
     assert links.columns == ["artist", "other", "shared_tracks"] and links.where("artist >= other").count() == 0
+
+
+def test_steps_send_numbers_instead_of_names(spark, monkeypatch):
+    stored = []
+    write = network.materialize
+    monkeypatch.setattr(network, "materialize", lambda df, label: stored.append((label, df.dtypes)) or write(df, label))
+    links = spark.createDataFrame([("a", "b", 2), ("b", "c", 1)], "artist string, other string, shared_tracks long")
+    scores = {r.artist: r.score for r in network.rank_nodes(links).collect()}
+    assert scores.keys() == {"a", "b", "c"} and abs(sum(scores.values()) - 1) < 1e-4
+    steps = [types for label, types in stored if label == "scores"]
+    assert steps and all(kind != "string" for types in steps for _, kind in types)

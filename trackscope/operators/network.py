@@ -3,12 +3,14 @@
 The standing is a weighted PageRank.  Links have no direction, so the ranking
 matrix has real eigenvalues between minus and plus the damping factor, and the
 Chebyshev semi-iteration applies: it needs about a third of the steps of plain
-power iteration.  Links and scores stay in tables; each step is one join and
-one aggregate, and only the largest change reaches the driver.
+power iteration.  Artists are numbered, and the links are dealt out by artist
+once; each step joins the scores to them and adds up what every artist
+receives, and only the largest change reaches the driver.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -39,31 +41,36 @@ def rank_nodes(links: DataFrame, damping: float = DAMPING, tolerance: float = TO
 
     ``links`` has each pair once as (artist, other, shared_tracks).
     """
+    spark = links.sparkSession
     both = links.union(links.select("other", "artist", "shared_tracks"))
     strengths = both.groupBy("artist").agg(F.sum("shared_tracks").alias("strength"))
-    strengths = materialize(strengths, "strengths")
+    strengths = materialize(strengths.withColumn("node", F.monotonically_increasing_id()), "strengths")
     nodes, total = strengths.agg(F.count("*"), F.sum("strength")).first()
-    flows = both.join(strengths, "artist").select("artist", "other", (F.col("shared_tracks") / F.col("strength")).alias("share"))
-    flows = materialize(flows, "flows")
-    scores = strengths.select("artist", F.lit(0.0).alias("before"), (F.col("strength") / F.lit(total or 1)).alias("score"))
+    scores = strengths.select("node", F.lit(0.0).alias("before"), (F.col("strength") / F.lit(total or 1)).alias("score"))
 
+    targets = strengths.select(F.col("artist").alias("other"), F.col("node").alias("target"))
+    share = (F.col("shared_tracks") / F.col("strength")).alias("share")
+    flows = both.join(strengths, "artist").join(targets, "other").select("node", "target", share)
+    # The links stay where they are; each step sends only scores to them and sums from them.
+    flows = flows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "node").persist(StorageLevel.MEMORY_AND_DISK)
     weight, change = 1.0, float("inf") if nodes else 0.0
-    while change > tolerance:
-        received = flows.join(scores, "artist").select(
-            F.col("other").alias("artist"), (F.col("share") * F.col("score")).alias("received"), F.lit(0.0).alias("before"), F.lit(0.0).alias("score")
-        )
-        held = scores.select("artist", F.lit(0.0).alias("received"), "before", "score")
-        sums = received.union(held).groupBy("artist").agg(*[F.sum(x).alias(x) for x in ("received", "before", "score")])
-        fresh = (1 - damping) / nodes + damping * F.col("received")
-        moved = sums.select(
-            "artist", F.col("score").alias("before"), (F.col("before") + weight * (fresh - F.col("before"))).alias("score")
-        )
-        step = Observation()
-        relative = F.abs(F.col("score") - F.col("before")) / F.abs("score")
-        scores = materialize(moved.observe(step, F.max(relative).alias("change")), "scores")
-        change = step.get["change"]
-        weight = 1 / (1 - damping**2 / 2) if weight == 1.0 else 1 / (1 - damping**2 * weight / 4)
-    return scores.select("artist", "score")
+    try:
+        while change > tolerance:
+            sent = flows.join(scores.select("node", "score"), "node").select(F.col("target").alias("node"), (F.col("share") * F.col("score")).alias("sent"))
+            received = sent.groupBy("node").agg(F.sum("sent").alias("received"))
+            fresh = (1 - damping) / nodes + damping * F.col("received")
+            # Every node has a link, so every node receives.
+            moved = received.join(scores, "node").select(
+                "node", F.col("score").alias("before"), (F.col("before") + weight * (fresh - F.col("before"))).alias("score")
+            )
+            step = Observation()
+            relative = F.abs(F.col("score") - F.col("before")) / F.abs("score")
+            scores = materialize(moved.observe(step, F.max(relative).alias("change")), "scores")
+            change = step.get["change"]
+            weight = 1 / (1 - damping**2 / 2) if weight == 1.0 else 1 / (1 - damping**2 * weight / 4)
+    finally:
+        flows.unpersist()
+    return strengths.join(scores, "node").select("artist", "score")
 
 
 def artist_standing(credits: DataFrame, links: DataFrame) -> DataFrame:
